@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 SEPARATORS = r" \t\n\r\f"
 TOKEN_PATTERN = r"[^ \t\n\r\f]+"
 BLANK_PATTERN = r"^[ \t\n\r\f]*$"
-LAST_TOKEN_PATTERN = r"([^ \t\n\r\f]+)[ \t\n\r\f]*$"
+# The last token: it must start at a token boundary and is matched possessively,
+# so the search is linear even for tokens of many kilobytes.
+LAST_TOKEN_PATTERN = r"(?<![^ \t\n\r\f])[^ \t\n\r\f]++(?=[ \t\n\r\f]*+$)"
 
 
 def _col(c) -> Column:
@@ -37,12 +39,22 @@ def field(line, n: int) -> Column:
     return field_at(tokens(line), n)
 
 
+def last_token(line="line") -> Column:
+    """Final run of non-whitespace of a line; empty for blank lines."""
+    return F.regexp_extract(_col(line), LAST_TOKEN_PATTERN, 0)
+
+
 def last_field(line="line") -> Column:
     """Final run of non-whitespace of a line; NULL for blank lines."""
-    value = F.regexp_extract(_col(line), LAST_TOKEN_PATTERN, 1)
+    value = last_token(line)
     return F.when(value != "", value)
 
 
+def rstrip_separators(value) -> Column:
+    """``value`` without trailing separators (a character-set trim, linear time)."""
+    return F.rtrim(_col(value), F.lit(" \t\n\r\f"))
+
+
 def is_blank(line="line") -> Column:
     """True for empty lines and lines of separators only."""
     return _col(line).rlike(BLANK_PATTERN)

@@ -2,10 +2,10 @@
 
 UTF-8 decoding uses Spark's ``try_url_decode`` (the JDK's form decoder:
 ``+`` is a space, invalid UTF-8 bytes become U+FFFD, a malformed escape
-gives NULL).  Other charsets are decoded natively by splitting a value
-into runs of ``%XX`` escapes and literal text, turning each escape run
-into bytes with ``unhex`` and decoding those with the charset.  That
-route needs two session settings, switched on by
+gives NULL).  Other charsets are decoded natively: each ``%XX`` escape
+gives one byte and each literal run its bytes in the charset, the
+bytes are joined with ``unhex`` and decoded once with the charset.
+That route needs two session settings, switched on by
 :func:`enable_charset_decoding`.
 """
 
@@ -15,8 +15,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*://"
-WELL_FORMED_ESCAPES = r"^([^%]|%[0-9A-Fa-f]{2})*$"
-ESCAPE_RUN_OR_TEXT = r"(%[0-9A-Fa-f]{2})+|[^%]+"
+# A '%' not followed by two hex digits; a single scan, no nested repetition.
+MALFORMED_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
+ESCAPE_OR_TEXT = r"%[0-9A-Fa-f]{2}|[^%]+"
 ASCII_EDGE = r"^[\x00-\x20]+|[\x00-\x20]+$"
 
 
@@ -52,13 +53,12 @@ def form_decode(value, charset: str = "UTF-8") -> Column:
     v = _col(value)
     if is_utf8(charset):
         return F.try_url_decode(v)
-    pieces = F.regexp_extract_all(v, F.lit(ESCAPE_RUN_OR_TEXT), F.lit(0))
-    decoded = F.transform(
+    pieces = F.regexp_extract_all(v, F.lit(ESCAPE_OR_TEXT), F.lit(0))
+    hex_pieces = F.transform(
         pieces,
-        lambda p: F.when(p.startswith("%"),
-                         F.decode(F.unhex(F.regexp_replace(p, "%", "")), charset))
-                  .otherwise(F.regexp_replace(p, r"\+", " ")))
-    return F.when(v.rlike(WELL_FORMED_ESCAPES), F.array_join(decoded, ""))
+        lambda p: F.when(p.startswith("%"), F.substring(p, 2, 2))
+                  .otherwise(F.hex(F.encode(F.regexp_replace(p, r"\+", " "), charset))))
+    return F.when(~v.rlike(MALFORMED_ESCAPE), F.decode(F.unhex(F.array_join(hex_pieces, "")), charset))
 
 
 def form_encode(text: str) -> Column:

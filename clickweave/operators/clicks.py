@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.dates import date_time, strict_date
-from clickweave.functions.fields import is_blank, tokens
+from clickweave.functions.fields import is_blank, last_token, tokens
 
 WIDTH = 16
 # Field positions of the delivered log layout (1-based).
@@ -84,6 +84,5 @@ def split_clicks(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def split_dated(log: DataFrame, line: str = "line") -> DataFrame:
     """Every row with its trailing ``date`` (NULL unless a real ``yyyyMMdd``) and ``is_valid``."""
-    last = F.regexp_extract(F.col(line), r"([^ \t\n\r\f]+)[ \t\n\r\f]*$", 1)
-    d = strict_date(last)
+    d = strict_date(last_token(line))
     return log.select("*", d.alias("date"), d.isNotNull().alias("is_valid"))

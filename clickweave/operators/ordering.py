@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.functions.fields import LAST_TOKEN_PATTERN
+from clickweave.functions.fields import last_token
 
 MAX_DIGITS = 38
 
@@ -35,8 +35,7 @@ def leading_integer(text: Column) -> Column:
 
 
 def last_field_key(line: str = "line") -> Column:
-    last = F.regexp_extract(F.col(line), LAST_TOKEN_PATTERN, 1)
-    return leading_integer(last)
+    return leading_integer(last_token(line))
 
 
 def sort_by_last_field(df: DataFrame, line: str = "line") -> DataFrame:

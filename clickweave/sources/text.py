@@ -15,10 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.functions.fields import tokens
+from clickweave.functions.fields import last_token, rstrip_separators, tokens
 from clickweave.functions.urls import trim_ascii
 
-COUNT_LINE = r"(?s)^(.*?)[ \t\n\r\f]+([^ \t\n\r\f]+)[ \t\n\r\f]*$"
 INTEGER = r"^[+-]?[0-9]+$"
 DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -43,10 +42,11 @@ def parse_count_lines(df: DataFrame, column: str = "line") -> DataFrame:
     not empty.
     """
     line = F.col(column)
-    key = F.regexp_extract(line, COUNT_LINE, 1)
-    raw = F.regexp_extract(line, COUNT_LINE, 2)
+    body = rstrip_separators(line)
+    raw = last_token(body)
+    key = rstrip_separators(F.substring(body, F.lit(1), F.length(body) - F.length(raw)))
     freq = F.when(raw.rlike(r"^[0-9]+$"), raw.try_cast("bigint"))
-    reason = (F.when(~line.rlike(COUNT_LINE), F.lit("no_count"))
+    reason = (F.when(raw == "", F.lit("blank"))
               .when(key == "", F.lit("empty_key"))
               .when(~raw.rlike(r"^[0-9]+$"), F.lit("bad_count"))
               .when(freq.isNull(), F.lit("count_overflow")))
