@@ -60,6 +60,26 @@ def is_blank(line="line") -> Column:
     return _col(line).rlike(BLANK_PATTERN)
 
 
+def once(value: Column) -> Column:
+    """Generator column holding ``value``: one output row per input row.
+
+    Columns produced by a generator are not substituted back into
+    earlier operators, so a costly value (a token array, a decoded term)
+    is computed once even when later filters and projections use it.
+    """
+    return F.explode(F.array(value))
+
+
+def keep_if(value: Column, predicate) -> Column:
+    """Generator column: ``value`` where ``predicate(value)`` holds, no row otherwise.
+
+    Filtering inside the generator evaluates the value a single time; a
+    separate ``where`` would be pushed below the projection with a copy
+    of the whole expression.
+    """
+    return F.explode(F.filter(F.array(value), predicate))
+
+
 def project_fields(df, layout: dict[str, int], line: str = "line"):
     """Add one column per ``{name: position}`` entry (``-1`` is the last field).
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.dates import date_time, strict_date
-from clickweave.functions.fields import is_blank, last_token, tokens
+from clickweave.functions.fields import is_blank, last_token, once, tokens
 
 WIDTH = 16
 # Field positions of the delivered log layout (1-based).
@@ -41,9 +41,8 @@ def _dash_null(c: Column) -> Column:
 
 def with_fields(log: DataFrame, line: str = "line") -> DataFrame:
     """Add the token array ``_t`` and the parsed ``date``, keeping every row."""
-    t = tokens(line)
-    return (log.withColumn("_t", t)
-               .withColumn("date", F.when(F.size("_t") == WIDTH, strict_date(F.get(F.col("_t"), WIDTH - 1)))))
+    staged = log.select("*", once(tokens(line)).alias("_t"))
+    return staged.withColumn("date", F.when(F.size("_t") == WIDTH, strict_date(F.get(F.col("_t"), WIDTH - 1))))
 
 
 def reject_reason(line: Column, t: Column, date: Column) -> Column:

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweave.functions.fields import field, tokens
-from clickweave.operators.filters import filter_field_prefix, mentions_keyword
+from clickweave.functions.fields import field, keep_if, tokens
+from clickweave.operators.filters import mentions_keyword
 
 
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "freq") -> DataFrame:
@@ -29,10 +29,14 @@ def word_count(df: DataFrame, line: str = "line") -> DataFrame:
     return count_by(df.select(F.explode(tokens(line)).alias("word")), ["word"])
 
 
+def user_tokens(df: DataFrame, position: int, prefix: str, line: str = "line") -> DataFrame:
+    """``user_id`` = field ``position`` of each row where it exists and starts with ``prefix``."""
+    return df.select(keep_if(field(line, position), lambda u: u.startswith(prefix)).alias("user_id"))
+
+
 def user_activity_counts(df: DataFrame, position: int = 1, prefix: str = "ad", line: str = "line") -> DataFrame:
     """Hits per user token (field ``position`` starting with ``prefix``) as ``user_id, freq``."""
-    users = filter_field_prefix(df, position, prefix, line).select(field(line, position).alias("user_id"))
-    return count_by(users, ["user_id"])
+    return count_by(user_tokens(df, position, prefix, line), ["user_id"])
 
 
 def distinct_user_count(df: DataFrame, position: int = 1, prefix: str = "ad", line: str = "line") -> DataFrame:
@@ -41,8 +45,7 @@ def distinct_user_count(df: DataFrame, position: int = 1, prefix: str = "ad", li
     Planned as a grouped distinct followed by a global count, so no task
     holds the set of users.
     """
-    users = filter_field_prefix(df, position, prefix, line).select(field(line, position).alias("user_id"))
-    return users.agg(F.count_distinct("user_id").alias("users"))
+    return user_tokens(df, position, prefix, line).agg(F.count_distinct("user_id").alias("users"))
 
 
 def keyword_mention_count(df: DataFrame, keyword: str, line: str = "line") -> DataFrame:

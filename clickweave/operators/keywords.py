@@ -20,7 +20,7 @@ from dataclasses import dataclass, field as dc_field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.functions.fields import field, tokens
+from clickweave.functions.fields import field, keep_if, once, tokens
 from clickweave.functions.urls import (after_first, deep_clean, form_decode, literal_pattern,
                                        param_value, trim_ascii)
 
@@ -50,14 +50,18 @@ def extract_search_terms(df: DataFrame, site: str, prefixes: Sequence[str], posi
     * Empty terms are dropped.
     """
     lead = anchors if anchored else None
+    cols = df.columns
     base = df.where(F.col(line).contains(site))
     if position is not None:
-        text = after_first(field(line, position), site)
+        text = field(line, position)
     else:
         prefix_re = "|".join(literal_pattern(p) for p in prefixes)
         text = F.try_element_at(F.filter(tokens(line), lambda t: t.contains(site)
                                          & t.rlike(_anchor_class(lead) + f"(?:{prefix_re})")), F.lit(1))
-    raw = param_value(text, prefixes, lead, terminator)
+    staged = base.select("*", once(text).alias("_text"))
+    segment = after_first(F.col("_text"), site) if position is not None else F.col("_text")
+    staged = staged.select("*", once(param_value(segment, prefixes, lead, terminator)).alias("_raw"))
+    raw = F.col("_raw")
     if deep:
         term = deep_clean(raw, charset)
     else:
@@ -68,7 +72,7 @@ def extract_search_terms(df: DataFrame, site: str, prefixes: Sequence[str], posi
             term = decoded
         else:
             raise ValueError("on_error must be 'keep' or 'drop'")
-    return base.withColumn("keyword", term).where(F.col("keyword").isNotNull() & (F.col("keyword") != ""))
+    return staged.select(*cols, keep_if(term, lambda k: k.isNotNull() & (k != "")).alias("keyword"))
 
 
 @dataclass(frozen=True)
@@ -107,12 +111,30 @@ def host_matches(host: Column, site_host: str) -> Column:
     return (h == s) | h.endswith("." + s)
 
 
-def rule_term(url: Column, rule: SiteRule) -> Column:
-    """Decoded term of one rule from a URL; NULL when there is none or it is malformed."""
+def mentions_rule_host(rules: Sequence[SiteRule], line: str = "line") -> Column:
+    """Cheap pre-filter for raw lines: the line names one of the rule hosts (any case).
+
+    A click whose host matches a rule contains that host in its line, so
+    this filter drops only lines that cannot be searches on ``rules`` and
+    saves tokenising them.
+    """
+    low = F.lower(F.col(line))
+    cond = None
+    for r in rules:
+        c = low.contains(r.host.lower())
+        cond = c if cond is None else cond | c
+    return cond
+
+
+def rule_raw(url: Column, rule: SiteRule) -> Column:
+    """Undecoded term of one rule from a URL; NULL when there is none."""
     if rule.path_term is not None:
-        raw = F.nullif(F.regexp_extract(url, rule.path_term, 1), F.lit(""))
-    else:
-        raw = param_value(url, rule.prefixes, rule.anchors, rule.terminator)
+        return F.nullif(F.regexp_extract(url, rule.path_term, 1), F.lit(""))
+    return param_value(url, rule.prefixes, rule.anchors, rule.terminator)
+
+
+def rule_decode(raw: Column, rule: SiteRule) -> Column:
+    """Decoded term of one rule; NULL when empty or (unless kept raw) malformed."""
     if rule.deep:
         term = deep_clean(raw, rule.charset)
     else:
@@ -123,6 +145,11 @@ def rule_term(url: Column, rule: SiteRule) -> Column:
     return F.nullif(term, F.lit(""))
 
 
+def rule_term(url: Column, rule: SiteRule) -> Column:
+    """Decoded term of one rule from a URL; NULL when there is none or it is malformed."""
+    return rule_decode(rule_raw(url, rule), rule)
+
+
 def search_terms(clicks: DataFrame, rules: Sequence[SiteRule] = SEARCH_ENGINES,
                  label: str = "engine", host: str = "host", url: str = "url") -> DataFrame:
     """Clicks that are searches on one of ``rules``, with ``label`` and ``keyword``.
@@ -133,16 +160,20 @@ def search_terms(clicks: DataFrame, rules: Sequence[SiteRule] = SEARCH_ENGINES,
     """
     h = F.col(host)
     u = F.col(url)
+    cols = clicks.columns
     engine = None
-    term = None
     for r in rules:
         m = host_matches(h, r.host)
         engine = F.when(m, F.lit(r.name)) if engine is None else engine.when(m, F.lit(r.name))
-    engine_col = F.col(label)
-    for r in rules:
-        cond = engine_col == r.name
-        term = F.when(cond, rule_term(u, r)) if term is None else term.when(cond, rule_term(u, r))
-    return (clicks.where(h.isNotNull()).withColumn(label, engine)
-                  .where(F.col(label).isNotNull())
-                  .withColumn("keyword", term)
-                  .where(F.col("keyword").isNotNull()))
+    labelled = clicks.where(h.isNotNull()).select("*", keep_if(engine, lambda e: e.isNotNull()).alias(label))
+
+    def by_rule(make):
+        out = None
+        for r in rules:
+            cond = F.col(label) == r.name
+            out = F.when(cond, make(r)) if out is None else out.when(cond, make(r))
+        return out
+
+    staged = labelled.select("*", once(by_rule(lambda r: rule_raw(u, r))).alias("_raw"))
+    term = by_rule(lambda r: rule_decode(F.col("_raw"), r))
+    return staged.select(*cols, label, keep_if(term, lambda k: k.isNotNull()).alias("keyword"))

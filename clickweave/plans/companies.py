@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickweave.operators.clicks import parse_clicks
 from clickweave.operators.joins import ip_range_members, valid_ip_ranges
-from clickweave.operators.keywords import SEARCH_ENGINES, search_terms
+from clickweave.plans.search import search_rows
 from clickweave.operators.reports import (app_logins, company_visits, first_seen, login_report,
                                           page_report, visitor_cohorts, visitor_report, visitors)
 from clickweave.sources.tables import read_log, read_table
@@ -58,7 +58,7 @@ def _ip_clicks(spark: SparkSession, data_dir: str, clicks: DataFrame) -> DataFra
 
 def company_ip_keyword_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily search terms searched from each listed company's IP ranges."""
-    rows = search_terms(parse_clicks(read_log(spark, data_dir)), SEARCH_ENGINES)
+    rows = search_rows(spark, data_dir)
     members = _ip_clicks(spark, data_dir, rows)
     return (members.groupBy("company", "keyword", "date").agg(F.count(F.lit(1)).alias("freq"))
                    .select("company", "keyword", "freq", "date"))

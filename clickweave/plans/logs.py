@@ -18,6 +18,7 @@ from clickweave.operators.keywords import SEARCH_ENGINES, search_terms
 from clickweave.operators.ordering import sort_by_last_field
 from clickweave.operators.quality import late_rows, quality_by_file, redelivered
 from clickweave.operators.sessions import sessionize
+from clickweave.plans.search import search_rows, site_clicks
 from clickweave.sources.tables import read_log
 
 MENTION_KEYWORD = "股票"
@@ -130,14 +131,14 @@ def approx_distinct_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search sessions per account split by gaps of more than 30 minutes."""
-    rows = search_terms(parse_clicks(read_log(spark, data_dir)), SEARCH_ENGINES)
+    rows = search_rows(spark, data_dir)
     return sessionize(rows, "account", "event_ts", "keyword", gap_seconds=1800, bucket_seconds=600)
 
 
 def referrer_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing host and Baidu search term of clicks referred by a Baidu search."""
-    clicks = parse_clicks(read_log(spark, data_dir))
-    ref = clicks.withColumn("ref_host", url_host("referrer")).withColumn("host", F.lower("host"))
     baidu = [r for r in SEARCH_ENGINES if r.name == "baidu"]
+    clicks = site_clicks(spark, data_dir, baidu)
+    ref = clicks.withColumn("ref_host", url_host("referrer")).withColumn("host", F.lower("host"))
     rows = search_terms(ref, baidu, label="ref_engine", host="ref_host", url="referrer")
     return count_by(rows.where(F.col("host").isNotNull()), ["host", "keyword"], "hits")

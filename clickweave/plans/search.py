@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.dates import strict_date
-from clickweave.functions.fields import last_field
+from clickweave.functions.fields import keep_if, last_field
 from clickweave.functions.urls import enable_charset_decoding
 from clickweave.operators.clicks import parse_clicks
 from clickweave.operators.counts import count_by, min_frequency, top_n_per_group
-from clickweave.operators.keywords import SEARCH_ENGINES, SiteRule, extract_search_terms, search_terms
+from clickweave.operators.keywords import (SEARCH_ENGINES, SiteRule, extract_search_terms,
+                                          mentions_rule_host, search_terms)
 from clickweave.operators.ordering import sort_by_count
 from clickweave.sources.tables import read_log
 
@@ -62,7 +63,7 @@ def baidu_web_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_terms(log: DataFrame) -> DataFrame:
     """Baidu web searches with a valid trailing date, term from the first searching field."""
-    dated = log.withColumn("date", strict_date(last_field("line"))).where(F.col("date").isNotNull())
+    dated = log.select("*", keep_if(strict_date(last_field("line")), lambda d: d.isNotNull()).alias("date"))
     terms = extract_search_terms(dated, "www.baidu.com", ("wd=",), position=None, on_error="drop")
     return terms.withColumn("engine", F.lit("baidu"))
 
@@ -83,9 +84,14 @@ def site_term_counts(spark: SparkSession, data_dir: str, site: str = "s.taobao.c
     return min_frequency(count_by(terms, ["keyword"]), threshold)
 
 
+def site_clicks(spark: SparkSession, data_dir: str, rules) -> DataFrame:
+    """Typed clicks of lines that name one of the rule hosts."""
+    return parse_clicks(read_log(spark, data_dir).where(mentions_rule_host(rules)))
+
+
 def search_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed search clicks on Baidu, 360 and Sogou with ``engine`` and ``keyword``."""
-    return search_terms(parse_clicks(read_log(spark, data_dir)), SEARCH_ENGINES)
+    return search_terms(site_clicks(spark, data_dir, SEARCH_ENGINES), SEARCH_ENGINES)
 
 
 def search_request_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,14 +114,14 @@ def search_engine_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def ecommerce_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily search-term frequency per shopping site and device for six shopping sites."""
     enable_charset_decoding(spark)
-    rows = search_terms(parse_clicks(read_log(spark, data_dir)), SHOPPING_SITES, label="site")
+    rows = search_terms(site_clicks(spark, data_dir, SHOPPING_SITES), SHOPPING_SITES, label="site")
     return engine_term_report(rows, threshold=0, label="site")
 
 
 def gbk_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term counts for the shopping site that form-encodes search terms in GBK."""
     enable_charset_decoding(spark)
-    clicks = parse_clicks(read_log(spark, data_dir))
+    clicks = site_clicks(spark, data_dir, [GBK_SITE])
     rows = search_terms(clicks.where(F.lower("host") == GBK_SITE.host), [GBK_SITE], label="site")
     return count_by(rows, ["keyword"])
 
@@ -164,7 +170,7 @@ def cross_site_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per (date, keyword) with search and shopping click counts.
     """
     enable_charset_decoding(spark)
-    clicks = parse_clicks(read_log(spark, data_dir))
+    clicks = site_clicks(spark, data_dir, SEARCH_ENGINES + SHOPPING_SITES)
     engines = count_by(search_terms(clicks, SEARCH_ENGINES), ["date", "keyword"], "search_clicks")
     shops = count_by(search_terms(clicks, SHOPPING_SITES, label="site"), ["date", "keyword"], "shopping_clicks")
     return engines.join(shops, ["date", "keyword"], "inner")
