@@ -91,6 +91,7 @@ def test_matrix_product_matches_numpy(spark):
 
 
 def test_links_resolution(spark):
+    # A made-up listing page with commented, scripted, relative and unquoted links.
     html = """<html><!-- <a href="/old">x</a> --><script>var a='<a href="/fake">';</script>
     <A HREF="../sh600018.html?from=list&amp;t=1">a</A> <a target=_blank href=/sz000001.html>b</a>
     <a href='//quote.example.com/sz000002.html'>c</a> <frame name="n" src="/f"> <FRAME SRC=g.html>
@@ -106,6 +107,7 @@ def test_links_resolution(spark):
 
 
 def test_ip_ranges_merge_and_membership(spark):
+    # Made-up companies and address ranges, including reversed and invalid ends.
     ranges = spark.createDataFrame([("c1", "10.0.0.0", "10.0.0.255"), ("c1", "10.0.0.128", "10.0.1.10"),
                                     ("c2", "10.0.1.5", "10.0.0.250"), ("c3", "10.0.0.1", None),
                                     ("c4", "300.1.1.1", "300.1.1.2")], "company string, first_ip string, last_ip string")

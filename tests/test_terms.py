@@ -11,6 +11,7 @@ from tests.conftest import log_df
 
 
 def baidu_line(query):
+    # A made-up log line in the delivered 16-field layout.
     fields = ["ad1", "10.0.0.1", "UA", "uid=1", "-", "10:00:00", "GET", "200", "1", "text/html",
               "1.1.1.1", "80", "www.baidu.com", "5", "http://www.baidu.com/s?" + query, "20240301"]
     return " ".join(fields)
