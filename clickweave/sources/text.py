@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.functions.fields import last_token, rstrip_separators, tokens
+from clickweave.functions.fields import last_token, once, rstrip_separators, tokens
 from clickweave.functions.urls import trim_ascii
 
 INTEGER = r"^[+-]?[0-9]+$"
@@ -73,17 +73,23 @@ def parse_matrix_lines(df: DataFrame, tags: Sequence[tuple[str, str]] = (("matri
     name = F.col(file_col)
     tagged = F.filter(F.array(*[F.when(name.contains(marker), F.lit(label)) for marker, label in tags]),
                       lambda t: t.isNotNull())
-    t = tokens(line_col)
+    # Tokens and typed values are produced by generators so each is
+    # computed once per line instead of being inlined into every use.
+    out = (df.select("*", F.explode(tagged).alias("matrix"))
+             .select("*", once(tokens(line_col)).alias("_t")))
+    t = F.col("_t")
     ok = ((F.size(t) == 3)
           & F.get(t, 0).rlike(INTEGER) & F.get(t, 1).rlike(INTEGER) & F.get(t, 2).rlike(DECIMAL))
-    i = F.when(ok, F.get(t, 0).try_cast("bigint"))
-    j = F.when(ok, F.get(t, 1).try_cast("bigint"))
-    v = F.when(ok, F.get(t, 2).try_cast("double"))
-    parsed = (i.isNotNull() & j.isNotNull() & v.isNotNull()
-              & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))))
-    out = (df.select("*", F.explode(tagged).alias("matrix"))
-             .select("*", F.when(parsed, i).alias("i"), F.when(parsed, j).alias("j"),
-                     F.when(parsed, v).alias("v")))
+    typed = F.when(ok, F.struct(F.get(t, 0).try_cast("bigint").alias("_i"),
+                                F.get(t, 1).try_cast("bigint").alias("_j"),
+                                F.get(t, 2).try_cast("double").alias("_v")))
+    out = out.select("*", once(typed).alias("_typed"))
+    raw = F.col("_typed")
+    parsed = (raw["_i"].isNotNull() & raw["_j"].isNotNull() & raw["_v"].isNotNull()
+              & ~F.isnan(raw["_v"]) & (F.abs(raw["_v"]) < F.lit(float("inf"))))
+    out = out.select("*", once(F.when(parsed, raw)).alias("_e"))
+    out = out.select(*[c for c in df.columns], "matrix",
+                     *[F.col("_e")[f"_{c}"].alias(c) for c in ("i", "j", "v")])
     return out.withColumn("is_valid", F.coalesce(
         F.col("i").isNotNull() & F.col("j").isNotNull() & (F.col("i") >= 1) & (F.col("j") >= 1)
         & F.col("v").isNotNull(), F.lit(False)))
