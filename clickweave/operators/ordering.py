@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.functions.fields import last_token
+from clickweave.functions.fields import last_token, once
 
 MAX_DIGITS = 38
 
@@ -26,12 +26,12 @@ def leading_integer(text: Column) -> Column:
 
     Numbers longer than 38 digits saturate to 38 nines with their sign.
     """
-    sign = F.regexp_extract(text, r"^([+-]?)[0-9]", 1)
-    digits = F.regexp_replace(F.regexp_extract(text, r"^[+-]?([0-9]+)", 1), r"^0+(?=.)", "")
-    body = F.when(F.length(digits) > MAX_DIGITS, F.lit("9" * MAX_DIGITS)).otherwise(digits)
-    value = F.concat(F.when(sign == "-", F.lit("-")).otherwise(F.lit("")), body).cast(f"decimal({MAX_DIGITS},0)")
-    zero = F.lit(0).cast(f"decimal({MAX_DIGITS},0)")
-    return F.when(F.coalesce(digits, F.lit("")) == "", zero).otherwise(value)
+    number = F.coalesce(F.regexp_extract(text, r"^[+-]?[0-9]+", 0), F.lit(""))
+    dtype = f"decimal({MAX_DIGITS},0)"
+    saturated = F.when(number.startswith("-"), F.lit("-" + "9" * MAX_DIGITS).cast(dtype)) \
+                 .otherwise(F.lit("9" * MAX_DIGITS).cast(dtype))
+    return (F.when(number == "", F.lit(0).cast(dtype))
+             .otherwise(F.coalesce(number.try_cast(dtype), saturated)))
 
 
 def last_field_key(line: str = "line") -> Column:
@@ -39,6 +39,11 @@ def last_field_key(line: str = "line") -> Column:
 
 
 def sort_by_last_field(df: DataFrame, line: str = "line") -> DataFrame:
-    """Lines with ``sort_key`` (numeric value of their last field), key then line descending."""
-    return (df.select(F.col(line).alias("line"), last_field_key(line).alias("sort_key"))
-              .orderBy(F.col("sort_key").desc(), F.col("line").desc()))
+    """Lines with ``sort_key`` (numeric value of their last field), key then line descending.
+
+    The last field is extracted once per line (behind a generator) and
+    the key is derived from it, so the regular expressions run once.
+    """
+    last = df.select(F.col(line).alias("line"), once(last_token(line)).alias("_last"))
+    return (last.select("line", leading_integer(F.col("_last")).alias("sort_key"))
+                .orderBy(F.col("sort_key").desc(), F.col("line").desc()))

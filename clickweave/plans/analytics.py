@@ -9,17 +9,25 @@ from clickweave.operators.counts import count_by
 from clickweave.operators.models import (account_profiles, agent_table, classify_agents, device_model,
                                          forecast_terms, segment_accounts)
 from clickweave.plans.search import search_rows
+from clickweave.session import checkpoint_dir
 from clickweave.sources.tables import read_log
 
 
 def account_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """K-means segments of accounts by day-part, host-category and device profile."""
-    return segment_accounts(account_profiles(parse_clicks(read_log(spark, data_dir))), k)
+    """K-means segments of accounts by day-part, host-category and device profile.
+
+    The per-account profile table is checkpointed first: scaling and the
+    k-means passes then read it instead of parsing the log again.
+    """
+    checkpoint_dir(spark)
+    profiles = account_profiles(parse_clicks(read_log(spark, data_dir))).checkpoint()
+    return segment_accounts(profiles, k)
 
 
 def device_from_agent_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device labels for every user agent: the keyword rule where it decides, a learned model elsewhere."""
-    agents = agent_table(parse_clicks(read_log(spark, data_dir))).cache()
+    checkpoint_dir(spark)
+    agents = agent_table(parse_clicks(read_log(spark, data_dir))).checkpoint()
     model, _ = device_model(agents)
     return classify_agents(agents, model)
 
