@@ -7,17 +7,26 @@ grows with lines x URLs, so the list size is checked first; above
 ``nested_loop_limit`` entries the matcher switches to one pass per line
 with an Aho-Corasick automaton built from the broadcast list (Arrow
 batches through ``mapInPandas``), whose cost does not grow with the list.
+
+A broadcast list is never larger than ``automaton_limit`` URLs.  Longer
+lists are split by a hash of the URL into chunks of at most that size;
+each chunk gets its own broadcast automaton and pass over the lines, and
+the passes are unioned.  Every (line, URL) pair is found in exactly one
+chunk, so the result is the same as with one automaton.
 """
 
 from __future__ import annotations
 
 import importlib.util
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NESTED_LOOP_LIMIT = 2000
+# Most URLs one broadcast automaton holds (about 100 MB of URL text).
+AUTOMATON_LIMIT = 1_000_000
 _AUTOMATA: dict = {}
 
 
@@ -38,22 +47,11 @@ def _have_automaton() -> bool:
     return importlib.util.find_spec("ahocorasick") is not None
 
 
-def contained_urls(lines: DataFrame, urls: DataFrame, line: str = "line", url: str = "url",
-                   nested_loop_limit: int = NESTED_LOOP_LIMIT) -> DataFrame:
-    """One row per (input row, listed URL it contains), with the URL as ``url``.
-
-    ``urls`` must already be de-duplicated.  A URL repeated in one line
-    still yields a single row.
-    """
-    n = urls.count()
-    if n <= nested_loop_limit or not _have_automaton():
-        right = urls.select(F.col(url).alias("_url"))
-        joined = lines.join(F.broadcast(right), F.col(line).contains(F.col("_url")), "inner")
-        return joined.withColumnRenamed("_url", url)
-    url_list = [r[0] for r in urls.select(url).collect()]
+def _automaton_pass(lines: DataFrame, url_list: list[str], line: str, url: str) -> DataFrame:
+    """Rows of ``lines`` once per URL of ``url_list`` they contain, by an Aho-Corasick pass."""
     spark = lines.sparkSession
     bc = spark.sparkContext.broadcast(url_list)
-    key = id(bc)
+    key = uuid.uuid4().hex
     out_schema = T.StructType(lines.schema.fields + [T.StructField(url, T.StringType(), False)])
     names = lines.columns
 
@@ -76,6 +74,36 @@ def contained_urls(lines: DataFrame, urls: DataFrame, line: str = "line", url: s
     return lines.mapInPandas(match, out_schema)
 
 
+def contained_urls(lines: DataFrame, urls: DataFrame, line: str = "line", url: str = "url",
+                   nested_loop_limit: int = NESTED_LOOP_LIMIT,
+                   automaton_limit: int = AUTOMATON_LIMIT) -> DataFrame:
+    """One row per (input row, listed URL it contains), with the URL as ``url``.
+
+    ``urls`` must already be de-duplicated.  A URL repeated in one line
+    still yields a single row.
+    """
+    n = urls.count()
+    if n <= nested_loop_limit or not _have_automaton():
+        right = urls.select(F.col(url).alias("_url"))
+        joined = lines.join(F.broadcast(right), F.col(line).contains(F.col("_url")), "inner")
+        return joined.withColumnRenamed("_url", url)
+    chunks = -(-n // automaton_limit)
+    if chunks == 1:
+        return _automaton_pass(lines, [r[0] for r in urls.select(url).collect()], line, url)
+    tagged = urls.select(url, F.pmod(F.xxhash64(url), F.lit(chunks)).alias("_chunk")).checkpoint()
+    sizes = {r["_chunk"]: r["count"] for r in tagged.groupBy("_chunk").count().collect()}
+    passes = []
+    for c in range(chunks):
+        if not sizes.get(c):
+            continue
+        part = [r[0] for r in tagged.where(F.col("_chunk") == c).select(url).collect()]
+        passes.append(_automaton_pass(lines, part, line, url))
+    out = passes[0]
+    for p in passes[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def match_url_list(df: DataFrame, urls: DataFrame, line: str = "line") -> DataFrame:
     """Each row once per listed URL its line contains (an inner theta join)."""
     return contained_urls(df, urls, line)

@@ -35,6 +35,9 @@ def test_url_matching_automaton_path_agrees(spark):
     loop = sorted((r.offset, r.url) for r in contained_urls(df, urls, nested_loop_limit=1000).collect())
     auto = sorted((r.offset, r.url) for r in contained_urls(df, urls, nested_loop_limit=5).collect())
     assert loop == auto and len(loop) > 40
+    chunked = sorted((r.offset, r.url)
+                     for r in contained_urls(df, urls, nested_loop_limit=5, automaton_limit=7).collect())
+    assert chunked == loop
 
 
 def test_min_frequency_is_strict(spark):
