@@ -1,12 +1,13 @@
 """Matching log lines against a list of URLs contained in them as substrings.
 
-A substring condition cannot be hashed, so the join is a broadcast
-nested loop: each task scans its lines once per listed URL inside
-generated code.  That is the right plan for hand-kept lists.  Its cost
-grows with lines x URLs, so the list size is checked first; above
-``nested_loop_limit`` entries the matcher switches to one pass per line
-with an Aho-Corasick automaton built from the broadcast list (Arrow
-batches through ``mapInPandas``), whose cost does not grow with the list.
+A substring condition cannot be hashed.  For a handful of URLs the join
+is a broadcast nested loop: each task tests its lines once per listed
+URL.  The loop evaluates every (line, URL) pair one at a time, so its
+cost grows with lines x URLs; already at a hundred URLs it is about ten
+times slower than one Aho-Corasick pass per line.  Above
+``nested_loop_limit`` entries the matcher therefore builds an automaton
+from the broadcast list and streams Arrow batches of lines through it
+(``mapInPandas``); its cost does not grow with the list.
 
 A broadcast list is never larger than ``automaton_limit`` URLs.  Longer
 lists are split by a hash of the URL into chunks of at most that size;
@@ -18,29 +19,14 @@ chunk, so the result is the same as with one automaton.
 from __future__ import annotations
 
 import importlib.util
-import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-NESTED_LOOP_LIMIT = 2000
+NESTED_LOOP_LIMIT = 16
 # Most URLs one broadcast automaton holds (about 100 MB of URL text).
 AUTOMATON_LIMIT = 1_000_000
-_AUTOMATA: dict = {}
-
-
-def _automaton(key, urls):
-    import ahocorasick
-    auto = _AUTOMATA.get(key)
-    if auto is None:
-        auto = ahocorasick.Automaton()
-        for u in urls:
-            auto.add_word(u, u)
-        auto.make_automaton()
-        _AUTOMATA.clear()
-        _AUTOMATA[key] = auto
-    return auto
 
 
 def _have_automaton() -> bool:
@@ -48,23 +34,29 @@ def _have_automaton() -> bool:
 
 
 def _automaton_pass(lines: DataFrame, url_list: list[str], line: str, url: str) -> DataFrame:
-    """Rows of ``lines`` once per URL of ``url_list`` they contain, by an Aho-Corasick pass."""
-    spark = lines.sparkSession
-    bc = spark.sparkContext.broadcast(url_list)
-    key = uuid.uuid4().hex
+    """Rows of ``lines`` once per URL of ``url_list`` they contain, by an Aho-Corasick pass.
+
+    The per-partition function only uses pandas and pyahocorasick, so
+    it runs on workers that do not have this package installed.  Each
+    task builds the automaton once from the broadcast list.
+    """
+    bc = lines.sparkSession.sparkContext.broadcast(url_list)
     out_schema = T.StructType(lines.schema.fields + [T.StructField(url, T.StringType(), False)])
     names = lines.columns
 
     def match(batches):
+        import ahocorasick
         import pandas as pd
-        auto = _automaton(key, bc.value)
+        auto = ahocorasick.Automaton()
+        for u in bc.value:
+            auto.add_word(u, u)
+        auto.make_automaton()
         for pdf in batches:
             idx, hits = [], []
             for pos, text in enumerate(pdf[line].tolist()):
                 if text is None:
                     continue
-                found = {value for _, value in auto.iter(text)}
-                for u in found:
+                for u in {value for _, value in auto.iter(text)}:
                     idx.append(pos)
                     hits.append(u)
             part = pdf.iloc[idx].reset_index(drop=True)
