@@ -1,10 +1,18 @@
 """PageRank over a link table, as iterated joins and aggregates.
 
-Each iteration joins the current ranks with the weighted edge list,
-sums contributions per target and adds the teleport and dangling-node
-shares.  Every iteration's ranks are checkpointed, so each plan references
-only the previous (materialised) ranks and never grows; convergence
-is tested every ``check_every`` iterations.
+With rank of nodes without out-links spread evenly over all nodes,
+the PageRank vector is proportional to the solution ``x`` of
+
+    x = (1 - d) / N + d * sum(x(u) / outdeg(u) for edges u -> v)
+
+in which dangling nodes simply lose their rank; normalising ``x`` to
+sum 1 gives the ranks.  Iterating this form needs no global dangling
+sum per iteration, and on an acyclic link graph it reaches the exact
+fixed point after as many iterations as the longest path.  Each
+iteration is one join of the weighted edge list with the current ranks
+and one aggregate per target; every iteration's ranks are checkpointed,
+so a plan references only the previous materialised ranks and never
+grows.  Convergence is tested every ``check_every`` iterations.
 """
 
 from __future__ import annotations
@@ -16,12 +24,12 @@ from clickweave.session import checkpoint_dir
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: float = 0.85,
-             tol: float = 1e-9, max_iter: int = 300, check_every: int = 5) -> DataFrame:
+             tol: float = 1e-10, max_iter: int = 300, check_every: int = 3) -> DataFrame:
     """Ranks of every node as ``url, rank`` (summing to 1).
 
     Nodes without out-links spread their rank evenly over all nodes.
-    Iterates until the largest relative change over ``check_every`` iterations is below
-    ``tol`` or ``max_iter`` is reached.
+    Iterates until the largest relative change of a node's value over
+    ``check_every`` iterations is below ``tol`` or ``max_iter`` is reached.
     """
     checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(F.col("src") != F.col("dst")).distinct()
@@ -31,19 +39,15 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
         return nodes.withColumn("rank", F.lit(0.0))
     out = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     weighted = e.join(out, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")).checkpoint()
-    has_out = out.select(F.col("src").alias("url"), F.lit(True).alias("has_out"))
-    ranks = nodes.join(has_out, "url", "left").select(
-        "url", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")).checkpoint()
+    teleport = (1.0 - damping) / n
+    ranks = nodes.select("url", F.lit(1.0 / n).alias("rank")).checkpoint()
     prev = ranks
     for it in range(1, max_iter + 1):
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        contrib = (weighted.join(ranks.select(F.col("url").alias("src"), "rank"), "src")
-                           .groupBy(F.col("dst").alias("url"))
-                           .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
-        ranks = (ranks.select("url", "has_out").join(contrib, "url", "left")
-                      .select("url", "has_out",
-                              (F.lit((1.0 - damping) / n)
-                               + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / F.lit(n)))
+        inflow = (weighted.join(ranks.select(F.col("url").alias("src"), "rank"), "src")
+                          .groupBy(F.col("dst").alias("url"))
+                          .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
+        ranks = (nodes.join(inflow, "url", "left")
+                      .select("url", (F.lit(teleport) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
                               .alias("rank"))
                       .checkpoint())
         if it % check_every == 0:
@@ -52,4 +56,5 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
             prev = ranks
             if change is not None and change < tol:
                 break
-    return ranks.select("url", "rank")
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.select("url", (F.col("rank") / F.lit(total)).alias("rank"))

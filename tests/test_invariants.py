@@ -108,3 +108,26 @@ def test_streams_equal_batch(spark, sf0001):
     logins = companies.app_login_report(spark, sf0001).agg(F.sum("logins")).first()[0]
     hourly = incremental.streaming_app_logins(spark, sf0001).agg(F.sum("logins")).first()[0]
     assert logins >= hourly > 0
+
+
+def test_pagerank_matches_dense_power_iteration(spark):
+    from clickweave.operators.graph import pagerank
+    # A made-up graph: a cycle, a chain into dangling nodes, a self-loop and a repeated edge.
+    edges = [("a", "b"), ("b", "c"), ("c", "a"), ("a", "d"), ("d", "e"), ("e", "e"), ("b", "f"),
+             ("f", "g"), ("a", "b"), ("h", "a")]
+    got = {r.url: r.rank for r in pagerank(spark.createDataFrame(edges, "src string, dst string")).collect()}
+    pairs = sorted({(s, t) for s, t in edges if s != t})
+    names = sorted({x for p in pairs for x in p})
+    idx = {u: i for i, u in enumerate(names)}
+    n, d = len(names), 0.85
+    out = {u: sum(1 for s, _ in pairs if s == u) for u in names}
+    r = [1.0 / n] * n
+    for _ in range(2000):
+        dangling = sum(r[idx[u]] for u in names if out[u] == 0)
+        nxt = [(1 - d) / n + d * dangling / n] * n
+        for s, t in pairs:
+            nxt[idx[t]] += d * r[idx[s]] / out[s]
+        r = nxt
+    assert set(got) == set(names)
+    for u in names:
+        assert abs(got[u] - r[idx[u]]) <= 1e-6 * r[idx[u]]
