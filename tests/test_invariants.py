@@ -131,3 +131,32 @@ def test_pagerank_matches_dense_power_iteration(spark):
     assert set(got) == set(names)
     for u in names:
         assert abs(got[u] - r[idx[u]]) <= 1e-6 * r[idx[u]]
+
+
+def test_sessionize_matches_brute_force(spark):
+    import datetime as dt
+    from clickweave.operators.sessions import sessionize
+    t0 = dt.datetime(2024, 3, 1, 8, 0, 0)
+    # Made-up search clicks: an exact 30-minute gap, a longer gap, repeated rows, nulls and a session
+    # spanning many 10-minute buckets.
+    minutes = {"a": [0, 5, 5, 35, 66, 67, 200], "b": [0] + [9 * k for k in range(1, 20)], "c": [1000]}
+    rows = [(acc, t0 + dt.timedelta(minutes=m, seconds=i % 7), f"t{(i * 3) % 4}")
+            for acc, ms in minutes.items() for i, m in enumerate(ms)]
+    rows += [(None, t0, "x"), ("a", None, "y"), ("a", t0 + dt.timedelta(minutes=300), None)]
+    df = spark.createDataFrame(rows, "account string, event_ts timestamp, keyword string")
+    got = sorted((r.account, r.start_ts, r.end_ts, r.searches, r.distinct_terms) for r in sessionize(df).collect())
+    want = []
+    by_acc = {}
+    for acc, ts, kw in rows:
+        if acc is not None and ts is not None:
+            by_acc.setdefault(acc, []).append((ts, kw))
+    for acc, clicks in by_acc.items():
+        clicks.sort(key=lambda c: c[0])
+        sessions = [[clicks[0]]]
+        for prev, cur in zip(clicks, clicks[1:]):
+            if (cur[0] - prev[0]).total_seconds() > 1800:
+                sessions.append([])
+            sessions[-1].append(cur)
+        for s in sessions:
+            want.append((acc, s[0][0], s[-1][0], len(s), len({k for _, k in s if k is not None})))
+    assert got == sorted(want)
