@@ -6,7 +6,7 @@ are cleaned, de-duplicated and joined with a size-checked broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.urls import page_key, trim_ascii, url_host, url_path
@@ -44,15 +44,25 @@ def first_seen(visits: DataFrame) -> DataFrame:
     return visitors(visits).groupBy("cookie", "company", "site").agg(F.min("date").alias("first_date"))
 
 
+def _with_first_date(rows: DataFrame) -> DataFrame:
+    """Distinct visit rows with ``first_date``: the earliest date of their cookie, company and site.
+
+    The window sees de-duplicated rows only, so a partition holds at most
+    one row per device and date of one visitor, however many clicks.
+    """
+    w = Window.partitionBy("cookie", "company", "site")
+    return rows.withColumn("first_date", F.min("date").over(w))
+
+
 def visitor_report(visits: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """Distinct and new visitors per company, site, device and date.
 
     A visitor is new on the first date it visits the company on that site
-    (any device); ``seen`` holds those first dates (computed if absent).
+    (any device); ``seen`` holds those first dates.  Without ``seen`` they
+    come from the same pass over the visits.
     """
     v = visitors(visits).select("cookie", "company", "site", "device", "date").distinct()
-    seen = first_seen(visits) if seen is None else seen
-    joined = v.join(seen, ["cookie", "company", "site"])
+    joined = _with_first_date(v) if seen is None else v.join(seen, ["cookie", "company", "site"])
     return (joined.groupBy("company", "site", "device", "date")
                   .agg(F.count(F.lit(1)).alias("users"),
                        F.count_if(F.col("date") == F.col("first_date")).cast("bigint").alias("new_users"))
@@ -62,9 +72,8 @@ def visitor_report(visits: DataFrame, seen: DataFrame | None = None) -> DataFram
 def visitor_cohorts(visits: DataFrame, max_offset: int = 13) -> DataFrame:
     """Visitors first seen on ``first_date`` who visit again ``day_offset`` days later."""
     v = visitors(visits).select("cookie", "company", "site", "date").distinct()
-    joined = v.join(first_seen(visits), ["cookie", "company", "site"])
     off = F.datediff("date", "first_date").cast("int")
-    return (joined.withColumn("day_offset", off)
+    return (_with_first_date(v).withColumn("day_offset", off)
                   .where(F.col("day_offset").between(0, max_offset))
                   .groupBy("company", "site", "first_date", "day_offset")
                   .agg(F.count(F.lit(1)).alias("visitors")))
