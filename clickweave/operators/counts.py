@@ -86,3 +86,26 @@ def top_n_per_group(counts: DataFrame, groups: Sequence[str], n: int, value: str
     """
     w = Window.partitionBy(*groups).orderBy(F.col(value).desc(), F.col(tie).asc())
     return counts.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= n)
+
+
+def day_over_day(daily: DataFrame, key: str, date: str = "date", value: str = "freq") -> DataFrame:
+    """Every day of each key's active span with ``freq``, ``prev_freq`` and ``change``.
+
+    Days without rows inside a span count 0.  One window per key over
+    its active days gives the previous active day and count and the next
+    active day; each active day then emits itself and the zero-count
+    days up to the next active day, so no join is needed and a key's
+    window holds at most one row per active day.
+    """
+    w = Window.partitionBy(key).orderBy(date)
+    d = daily.select(F.col(key), F.col(date).alias("_d"), F.col(value).alias("_f"),
+                     F.lag(date).over(w).alias("_pd"), F.lag(value).over(w).alias("_pf"),
+                     F.lead(date).over(w).alias("_nd"))
+    last = F.coalesce(F.date_sub("_nd", 1), F.col("_d"))
+    own_prev = F.when(F.col("_pd") == F.date_sub("_d", 1), F.col("_pf")).otherwise(F.lit(0))
+    out = d.select(key, "_d", "_f", own_prev.alias("_own_prev"), F.explode(F.sequence("_d", last)).alias(date))
+    freq = F.when(F.col(date) == F.col("_d"), F.col("_f")).otherwise(F.lit(0))
+    prev = (F.when(F.col(date) == F.col("_d"), F.col("_own_prev"))
+             .when(F.col(date) == F.date_add("_d", 1), F.col("_f")).otherwise(F.lit(0)))
+    return out.select(key, date, freq.cast("bigint").alias("freq"), prev.cast("bigint").alias("prev_freq"),
+                      (freq - prev).cast("bigint").alias("change"))

@@ -13,7 +13,7 @@ from clickweave.functions.dates import strict_date
 from clickweave.functions.fields import keep_if, last_field
 from clickweave.functions.urls import enable_charset_decoding
 from clickweave.operators.clicks import parse_clicks
-from clickweave.operators.counts import count_by, min_frequency, top_n_per_group
+from clickweave.operators.counts import count_by, day_over_day, min_frequency, top_n_per_group
 from clickweave.operators.keywords import (SEARCH_ENGINES, SiteRule, extract_search_terms,
                                           mentions_rule_host, search_terms)
 from clickweave.operators.ordering import sort_by_count
@@ -152,27 +152,8 @@ def term_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day-over-day change of each Baidu term's daily count over its active span.
-
-    One window per term over its active days gives the previous active
-    day and count and the next active day; each active day then emits
-    itself and the zero-count days up to the next active day.  The log
-    is parsed once and no join is needed; a term's window holds at most
-    one row per active day.
-    """
-    daily = count_by(daily_terms(read_log(spark, data_dir)), ["keyword", "date"])
-    w = Window.partitionBy("keyword").orderBy("date")
-    d = daily.select("keyword", "date", "freq", F.lag("date").over(w).alias("_pd"),
-                     F.lag("freq").over(w).alias("_pf"), F.lead("date").over(w).alias("_nd"))
-    last = F.coalesce(F.date_sub("_nd", 1), F.col("date"))
-    own_prev = F.when(F.col("_pd") == F.date_sub("date", 1), F.col("_pf")).otherwise(F.lit(0))
-    out = d.select("keyword", "freq", F.col("date").alias("_d"), own_prev.alias("_own_prev"),
-                   F.explode(F.sequence("date", last)).alias("date"))
-    freq = F.when(F.col("date") == F.col("_d"), F.col("freq")).otherwise(F.lit(0))
-    prev = (F.when(F.col("date") == F.col("_d"), F.col("_own_prev"))
-             .when(F.col("date") == F.date_add("_d", 1), F.col("freq")).otherwise(F.lit(0)))
-    return out.select("keyword", "date", freq.cast("bigint").alias("freq"), prev.cast("bigint").alias("prev_freq"),
-                      (freq - prev).cast("bigint").alias("change"))
+    """Day-over-day change of each Baidu term's daily count over its active span."""
+    return day_over_day(count_by(daily_terms(read_log(spark, data_dir)), ["keyword", "date"]), "keyword")
 
 
 def cross_site_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,3 +121,20 @@ def test_ip_ranges_merge_and_membership(spark):
                                    "ip string")
     got = sorted((r.ip, r.company) for r in ip_range_members(clicks, valid).collect())
     assert got == [("10.0.0.200", "c1"), ("10.0.1.1", "c1"), ("10.0.1.1", "c2"), ("10.0.1.7", "c1")]
+
+
+def test_day_over_day_matches_brute_force(spark):
+    import datetime as dt
+    from clickweave.operators.counts import day_over_day
+    day = dt.date(2024, 3, 1)
+    # Made-up daily counts: gaps of one and several days, a single-day term and adjacent days.
+    active = {"a": {0: 3, 1: 5, 4: 2}, "b": {2: 7}, "c": {0: 1, 2: 1, 3: 4, 9: 6}}
+    daily = spark.createDataFrame([(k, day + dt.timedelta(days=o), f) for k, ds in active.items() for o, f in ds.items()],
+                                  "keyword string, date date, freq bigint")
+    got = sorted(tuple(r) for r in day_over_day(daily, "keyword").collect())
+    want = []
+    for k, ds in active.items():
+        for o in range(min(ds), max(ds) + 1):
+            f, p = ds.get(o, 0), ds.get(o - 1, 0)
+            want.append((k, day + dt.timedelta(days=o), f, p, f - p))
+    assert got == sorted(want)
