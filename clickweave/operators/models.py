@@ -126,18 +126,25 @@ def forecast_terms(daily: DataFrame, keys: list[str], min_total: int = 20, windo
     ``daily`` holds ``keys..., date, freq``.  Days without searches inside
     a series' span count as 0.  Series whose total is below ``min_total``
     are left out.  The forecast is clipped at 0.
+
+    With ``x`` the day offset from the series' last day, the fitted days
+    are consecutive, so ``n``, the sum of ``x`` and the sum of ``x**2``
+    have closed forms; only active days contribute to the sums over
+    counts.  One window per series (its active days) gives the span and
+    total, so the counts are read once and zero days are never built.
     """
-    span = daily.groupBy(*keys).agg(F.min("date").alias("lo"), F.max("date").alias("hi"),
-                                    F.sum("freq").alias("total"))
-    span = span.where(F.col("total") >= min_total)
-    days = span.select(*keys, "hi", F.explode(F.sequence(F.greatest("lo", F.date_sub("hi", window_days - 1)), "hi"))
-                       .alias("date"))
-    filled = days.join(daily, keys + ["date"], "left").fillna(0, ["freq"])
+    w = Window.partitionBy(*keys)
+    spans = daily.select(*keys, "date", "freq", F.min("date").over(w).alias("lo"), F.max("date").over(w).alias("hi"),
+                         F.sum("freq").over(w).alias("total"))
+    start = F.greatest("lo", F.date_sub("hi", window_days - 1))
+    recent = spans.where((F.col("total") >= min_total) & (F.col("date") >= start))
     x = F.datediff("date", "hi").cast("double")
     y = F.col("freq").cast("double")
-    stats = filled.groupBy(*keys, "hi").agg(
-        F.count(F.lit(1)).cast("double").alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-        F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"))
+    sums = recent.groupBy(*keys, "hi", "lo").agg(F.sum(y).alias("sy"), F.sum(x * y).alias("sxy"))
+    n = (F.datediff("hi", start) + 1).cast("double")
+    sx = -n * (n - 1) / 2
+    sxx = (n - 1) * n * (2 * n - 1) / 6
+    stats = sums.select(*keys, "hi", n.alias("n"), sx.alias("sx"), sxx.alias("sxx"), "sy", "sxy")
     denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(0.0)
     intercept = (F.col("sy") - slope * F.col("sx")) / F.col("n")
