@@ -160,12 +160,18 @@ def cross_site_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms searched on both a search engine and a shopping site on the same day.
 
     One row per (date, keyword) with search and shopping click counts.
+    Engine and shop hosts never overlap, so one rule list labels every
+    click with its site in a single pass, and one aggregate counts both
+    kinds per (date, keyword); no join is needed.
     """
     enable_charset_decoding(spark)
-    clicks = site_clicks(spark, data_dir, SEARCH_ENGINES + SHOPPING_SITES)
-    engines = count_by(search_terms(clicks, SEARCH_ENGINES), ["date", "keyword"], "search_clicks")
-    shops = count_by(search_terms(clicks, SHOPPING_SITES, label="site"), ["date", "keyword"], "shopping_clicks")
-    return engines.join(shops, ["date", "keyword"], "inner")
+    rules = SEARCH_ENGINES + SHOPPING_SITES
+    terms = search_terms(site_clicks(spark, data_dir, rules), rules, label="site")
+    is_engine = F.col("site").isin([r.name for r in SEARCH_ENGINES])
+    counts = terms.groupBy("date", "keyword").agg(
+        F.count_if(is_engine).cast("bigint").alias("search_clicks"),
+        F.count_if(~is_engine).cast("bigint").alias("shopping_clicks"))
+    return counts.where((F.col("search_clicks") > 0) & (F.col("shopping_clicks") > 0))
 
 
 def approx_top_terms(spark: SparkSession, data_dir: str, support: float = 0.00075) -> DataFrame:

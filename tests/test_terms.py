@@ -98,3 +98,11 @@ def test_search_terms_first_rule_and_host_match(spark):
     df = spark.createDataFrame(rows, "host string, url string")
     got = sorted((r.engine, r.keyword) for r in search_terms(df, rules).collect())
     assert got == [("360", "y"), ("baidu", "x")]
+
+
+def test_engine_and_shop_hosts_do_not_overlap():
+    from clickweave.operators.keywords import SEARCH_ENGINES, SHOPPING_SITES
+    for e in SEARCH_ENGINES:
+        for s in SHOPPING_SITES:
+            a, b = e.host.lower(), s.host.lower()
+            assert a != b and not a.endswith("." + b) and not b.endswith("." + a)
