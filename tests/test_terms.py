@@ -101,7 +101,8 @@ def test_search_terms_first_rule_and_host_match(spark):
 
 
 def test_engine_and_shop_hosts_do_not_overlap():
-    from clickweave.operators.keywords import SEARCH_ENGINES, SHOPPING_SITES
+    from clickweave.operators.keywords import SEARCH_ENGINES
+    from clickweave.plans.search import SHOPPING_SITES
     for e in SEARCH_ENGINES:
         for s in SHOPPING_SITES:
             a, b = e.host.lower(), s.host.lower()
