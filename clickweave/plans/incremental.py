@@ -31,8 +31,8 @@ SEEN_SCHEMA = "cookie string, company string, site string, first_date date"
 FILES_SCHEMA = "file string"
 
 
-def _new_files(table: BatchTable, batch: DataFrame) -> DataFrame:
-    absorbed = table.read_part("files", FILES_SCHEMA).select("file")
+def _new_files(table: BatchTable, batch: DataFrame, ids: list[int]) -> DataFrame:
+    absorbed = table.read_part("files", FILES_SCHEMA, ids).select("file")
     return batch.select("file").distinct().join(absorbed, "file", "left_anti").checkpoint()
 
 
@@ -43,12 +43,13 @@ def absorb_term_counts(table: BatchTable, batch: DataFrame) -> bool:
     repeating a failed run changes nothing.  Returns whether a batch
     was committed.
     """
-    files = _new_files(table, batch)
+    ids = table.committed()
+    files = _new_files(table, batch, ids)
     if files.isEmpty():
         return False
     rows = batch.join(files, "file", "left_semi")
     counts = count_by(search_terms(parse_clicks(rows), SEARCH_ENGINES), ["engine", "date", "keyword"])
-    table.commit(table.next_batch(), {"data": counts, "files": files})
+    table.commit(ids[-1] + 1 if ids else 0, {"data": counts, "files": files})
     return True
 
 
@@ -58,12 +59,13 @@ def read_term_counts(table: BatchTable) -> DataFrame:
 
 def absorb_first_seen(table: BatchTable, batch: DataFrame, company_pages: DataFrame) -> bool:
     """Merge first visit dates of new files into ``table`` (earlier date wins)."""
-    files = _new_files(table, batch)
+    ids = table.committed()
+    files = _new_files(table, batch, ids)
     if files.isEmpty():
         return False
     rows = batch.join(files, "file", "left_semi")
     seen = first_seen(company_visits(parse_clicks(rows), company_pages))
-    table.commit(table.next_batch(), {"data": seen, "files": files})
+    table.commit(ids[-1] + 1 if ids else 0, {"data": seen, "files": files})
     return True
 
 
