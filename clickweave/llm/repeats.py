@@ -112,13 +112,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text")).where("doc_id is not null")
     kept = materialize(_suffixes(texts, least, slack + 1), "suffixes")
     place = F.struct("doc_id", "at")
-    runs = (kept.groupBy("beginning").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    # Most beginnings are unique: a plain count drops them before anything wider is shuffled.
+    more = kept.groupBy("beginning").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("beginning")
+    shared = kept.join(more, "beginning")
+    runs = (shared.groupBy("beginning").agg(F.min(place).alias("first"), F.max(place).alias("last"))
             .where("first.doc_id != last.doc_id"))
     other = F.when(F.col("doc_id") == F.col("first.doc_id"), F.col("last")).otherwise(F.col("first"))
     pair = Window.partitionBy("doc_id", "other_doc_id", "shift").orderBy("at")
-    matches = (kept.join(runs, "beginning").select("doc_id", "at", other.alias("other"))
+    matches = (shared.join(runs, "beginning").select("doc_id", "at", other.alias("other"))
                .select("doc_id", "at", F.col("other.doc_id").alias("other_doc_id"), (F.col("other.at") - F.col("at")).alias("shift"))
-               .distinct()
                .withColumn("opens", F.coalesce(F.col("at") - F.lag("at").over(pair) > least, F.lit(True)).cast("int"))
                .withColumn("match", F.sum("opens").over(pair))
                .groupBy("doc_id", "other_doc_id", "shift", "match")
