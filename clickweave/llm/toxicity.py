@@ -39,6 +39,8 @@ WORST = 3
 #: Letters compared at once; longer words are compared in overlapping parts.
 _WIDTH = 16
 _BLOCK = 4096
+#: Hash slots for runs of letters in the first view of the words.
+_SLOTS = 1 << 21
 #: Words remembered by a task before it starts anew.
 _REMEMBERED = 1_000_000
 _SPACED = re.compile(r"(?<!\S)\w(?:[^\w\n]{1,3}\w(?!\w)){3,}")
@@ -150,10 +152,12 @@ class ToxicityModel:
 
     def values(self, words: list[str]) -> np.ndarray:
         """The machine's value of each word; of a long word its most toxic part counts."""
-        parts = [parts_of(w) for w in words]
-        flat = self.table([p for ps in parts for p in ps])[:, 0] + self.bias
-        starts = np.cumsum([0, *map(len, parts)])[:-1]
-        return np.maximum.reduceat(flat, starts) if words else flat
+        out = [np.zeros(0, np.float32)]
+        for i in range(0, len(words), 1 << 16):
+            parts = [parts_of(w) for w in words[i:i + (1 << 16)]]
+            flat = self.table([p for ps in parts for p in ps])[:, 0] + self.bias
+            out.append(np.maximum.reduceat(flat, np.cumsum([0, *map(len, parts)])[:-1]))
+        return np.concatenate(out)
 
     def worst(self, values: Iterable[float]) -> list[float]:
         """The highest values in order; a text with too few words gets the value of a word without any sign."""
@@ -163,21 +167,37 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(worst @ self.curve[:-1] + self.curve[-1], -30, 30)))
 
 
-def _first_view(texts: list[set[str]], toxic: np.ndarray) -> dict[str, float]:
-    """For each word, how much more often toxic texts hold one of its parts than clean texts do."""
-    grams = lambda w: {p[i:i + n] for p in parts_of(w) for n in (4, 5, 6) for i in range(len(p) - n + 1)}
-    of_word = {w: grams(w) for w in set().union(*texts)}
-    seen = {True: Counter(), False: Counter()}
-    for words, bad in zip(texts, toxic):
-        seen[bool(bad)].update(set().union(*(of_word[w] for w in words)))
-    bad, good = toxic.sum(), (~toxic).sum()
+def _grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash slots of the runs of 4 to 6 letters in each word, and where each word's slots start."""
+    by_width, found = defaultdict(list), []
+    for row, word in enumerate(words):
+        for part in parts_of(word):
+            by_width[len(part)].append((row, part))
+    for width, pairs in by_width.items():
+        rows, parts = zip(*pairs)
+        codes = np.array(parts, f"<U{width}").view(np.uint32).reshape(-1, width)
+        for size in range(min(4, width), min(6, width) + 1):
+            for i in range(width - size + 1):
+                slot = np.full(len(rows), size, np.uint32)
+                for k in range(i, i + size):
+                    slot = slot * np.uint32(0x01000193) ^ codes[:, k]
+                found.append(np.stack([np.array(rows, np.int32), (slot ^ slot >> 15) % _SLOTS]).astype(np.int32))
+    rows, slots = np.concatenate(found, axis=1)
+    order = np.argsort(rows, kind="stable")
+    return slots[order], np.searchsorted(rows[order], np.arange(len(words) + 1))
 
-    def weight(gram: str) -> float:
-        p, q = (seen[True][gram] + 0.1) / (bad + 1), (seen[False][gram] + 0.5) / (good + 1)
-        return seen[True][gram] ** 0.5 * np.log(p / q) if p > q else 0.0
 
-    worth = {g: weight(g) for g in seen[True] if seen[True][g] > 1}
-    return {w: max((worth.get(g, 0.0) for g in parts), default=0.0) for w, parts in of_word.items()}
+def _first_view(texts: list[set[str]], toxic: np.ndarray) -> dict[str, float]:
+    """For each word, how much more often toxic texts hold one of its parts than clean texts do."""
+    words = sorted(set().union(*texts))
+    slots, starts = _grams(words)
+    place = {w: i for i, w in enumerate(words)}
+    seen = np.zeros((2, _SLOTS))
+    for text, bad in zip(texts, toxic):
+        seen[int(bad), np.unique(np.concatenate([slots[starts[i]:starts[i + 1]] for i in map(place.get, text)]))] += 1
+    p, q = (seen[1] + 0.1) / (toxic.sum() + 1), (seen[0] + 0.5) / ((~toxic).sum() + 1)
+    worth = np.where((p > q) & (seen[1] > 1), np.sqrt(seen[1]) * np.log(p / q), 0.0)
+    return dict(zip(words, np.maximum.reduceat(worth[slots], starts[:-1]).tolist()))
 
 
 def _pick_landmarks(ranked: Iterable[str], count: int) -> list[str]:
@@ -241,7 +261,7 @@ def train(texts: list[set[str]], toxic: np.ndarray, landmarks: int = 64, rounds:
         minus = [w for picked, t in zip(leading, toxic) if not t for w in picked[:2]] + plain
         features = near([max(parts_of(w), key=len) if len(w) < _WIDTH else parts_of(w)[0] for w in plus + minus])
         labels = np.repeat([1.0, -1.0], [len(plus), len(minus)])
-        w = _fit_svm(features, labels, np.repeat([10.0, 10.0 * len(plus) / len(minus)], [len(plus), len(minus)]))
+        w = _fit_svm(features, labels, np.where(labels > 0, 10.0, 5.0))
         model = ToxicityModel(marks, w[:-1], float(w[-1]))
         value = dict(zip(words, model.values(words).tolist()))
         leading = [sorted(text, key=lambda w: (-value[w], w))[:WORST] for text in texts]
@@ -249,10 +269,12 @@ def train(texts: list[set[str]], toxic: np.ndarray, landmarks: int = 64, rounds:
     return model
 
 
-def train_on(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", max_texts: int = 3000) -> ToxicityModel:
-    """Fit a model to at most ``max_texts`` labelled rows, picked by the hash of their text.
+def train_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+             max_texts: int = 3000) -> ToxicityModel:
+    """Fit a model to at most ``max_texts`` labelled texts, picked by the hash of their id.
 
-    Rows with a NULL label or text are left out.
+    ``labels`` has an id and a label (1 for toxic).  Rows with a NULL id,
+    label or text are left out.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,12 +282,17 @@ def train_on(labelled: DataFrame, text_col: str = "text", label_col: str = "toxi
             words = pa.array([sorted(words_of(t)) for t in batch.column(0).to_pylist()], pa.list_(pa.string()))
             yield pa.RecordBatch.from_arrays([words, batch.column(1)], ["words", "toxic"])
 
-    rows = (labelled.select(F.col(text_col).alias("text"), (F.col(label_col) == 1).alias("toxic")).dropna()
-            .orderBy(F.xxhash64("text"), "toxic").limit(max_texts)
-            .mapInArrow(run, "words array<string>, toxic boolean").collect())
+    picked = (labels.select(F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("toxic")).dropna()
+              .orderBy(F.xxhash64("id"), "id", "toxic").limit(max_texts))
+    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
+            .join(F.broadcast(picked), "id").select("text", "toxic")  # no more than max_texts rows
+            .mapInArrow(run, "words array<string>, toxic boolean"))
     known: dict[str, str] = {}
-    texts = [{known.setdefault(w, w) for w in r.words} for r in rows]
-    return train(texts, np.array([r.toxic for r in rows], bool))
+    texts, toxic = [], []
+    for row in rows.toLocalIterator():
+        texts.append({known.setdefault(w, w) for w in row.words})
+        toxic.append(row.toxic)
+    return train(texts, np.array(toxic, bool))
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -302,6 +329,5 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    model = train_on(docs.join(labels, "doc_id"))
-    return score_texts(docs, model).select(
+    return score_texts(docs, train_on(docs, labels)).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "worst")
