@@ -48,7 +48,7 @@ def _letters(pattern: str) -> Column:
 #: Limits follow published heuristics for web text and leave room for lists, verse and tables.
 CONTENT_RULES = (
     QualityRule("symbols", lambda: F.col("n_symbols") > 0.1 * F.col("n_words")),
-    QualityRule("word_length", lambda: ~(F.col("word_chars") / F.col("n_words")).between(2, 15)),
+    QualityRule("word_length", lambda: ~F.col("word_chars").between(2 * F.col("n_words"), 15 * F.col("n_words"))),
     QualityRule("duplicate_lines", lambda: F.col("n_dup_lines") > 0.3 * F.size(F.split("text", "\n"))),
     QualityRule("exclamations", lambda: F.length("text") - F.length(_without(F.col("text"), "!?")) > 0.5 * F.col("n_words")),
     QualityRule("capitals", lambda: _letters(r"[^\p{Lu}]+") > 0.6 * _letters(r"[^\p{L}]+")),
@@ -97,9 +97,11 @@ def base_failed() -> Column:
     return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
 
-def order_rules(counted: DataFrame, rules: tuple[QualityRule, ...], sample_rows: int = 2000) -> list[QualityRule]:
+def order_rules(counted: DataFrame, rules: tuple[QualityRule, ...], sample_rows: int = 1000) -> list[QualityRule]:
     """The rules by rejections per cost on a sample of texts with their counts, highest first."""
-    sample = materialize(counted.limit(sample_rows), "quality-sample")
+    texts = counted.drop("doc_id")
+    # take() looks at as few partitions as it needs, unlike a limit that is written.
+    sample = materialize(counted.sparkSession.createDataFrame(texts.take(sample_rows), texts.schema), "quality-sample")
 
     def run(condition: Column) -> tuple[float, int]:
         began = time.perf_counter()
