@@ -48,5 +48,6 @@ def connected_components(links: DataFrame, left: str = "a", right: str = "b") ->
         # Stars no longer change once the sum over all edges' hashes stays the same.
         state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == seen:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+            roots = edges.select("v").distinct()
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots.select("v", "v"))
         seen = state

@@ -28,12 +28,14 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
     """Ranks of every node as ``url, rank`` (summing to 1).
 
     Nodes without out-links spread their rank evenly over all nodes.
-    Iterates until the largest relative change of a node's value over
-    ``check_every`` iterations is below ``tol`` or ``max_iter`` is reached.
+    A node that links only to itself has no out-links.  Iterates until the
+    largest relative change of a node's value over ``check_every``
+    iterations is below ``tol``; raises if ``max_iter`` does not suffice.
     """
     checkpoint_dir(edges.sparkSession)
-    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(F.col("src") != F.col("dst")).distinct()
-    nodes = e.select(F.col("src").alias("url")).union(e.select(F.col("dst").alias("url"))).distinct().checkpoint()
+    links = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
+    nodes = links.select(F.col("src").alias("url")).union(links.select("dst")).dropna().distinct().checkpoint()
+    e = links.where(F.col("src") != F.col("dst")).distinct()
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(0.0))
@@ -56,5 +58,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
             prev = ranks
             if change is not None and change < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks have not converged after {max_iter} iterations")
     total = ranks.agg(F.sum("rank")).first()[0]
     return ranks.select("url", (F.col("rank") / F.lit(total)).alias("rank"))

@@ -130,7 +130,8 @@ def rule_raw(url: Column, rule: SiteRule) -> Column:
     """Undecoded term of one rule from a URL; NULL when there is none."""
     if rule.path_term is not None:
         return F.nullif(F.regexp_extract(url, rule.path_term, 1), F.lit(""))
-    return param_value(url, rule.prefixes, rule.anchors, rule.terminator)
+    query = F.regexp_extract(url, r"^[^?#]*(\?[^#]*)", 1)
+    return param_value(query, rule.prefixes, rule.anchors, rule.terminator)
 
 
 def rule_decode(raw: Column, rule: SiteRule) -> Column:

@@ -1,99 +1,37 @@
-"""Matching log lines against a list of URLs contained in them as substrings.
+"""Match log lines against a list of URLs that may occur anywhere in a line.
 
-A substring condition cannot be hashed.  For a handful of URLs the join
-is a broadcast nested loop: each task tests its lines once per listed
-URL.  The loop evaluates every (line, URL) pair one at a time, so its
-cost grows with lines x URLs; already at a hundred URLs it is about ten
-times slower than one Aho-Corasick pass per line.  Above
-``nested_loop_limit`` entries the matcher therefore builds an automaton
-from the broadcast list and streams Arrow batches of lines through it
-(``mapInPandas``); its cost does not grow with the list.
-
-A broadcast list is never larger than ``automaton_limit`` URLs.  Longer
-lists are split by a hash of the URL into chunks of at most that size;
-each chunk gets its own broadcast automaton and pass over the lines, and
-the passes are unioned.  Every (line, URL) pair is found in exactly one
-chunk, so the result is the same as with one automaton.
+Every URL of the list starts with the list's common prefix.  Each place where
+that prefix occurs in a line gives one candidate per distinct URL length, and
+an equi-join keeps the candidates that are listed.  The plan is the same for
+lists of any size, runs without Python code, and leaves the choice of join to
+Spark.
 """
 
 from __future__ import annotations
 
-import importlib.util
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-NESTED_LOOP_LIMIT = 16
-# Most URLs one broadcast automaton holds (about 100 MB of URL text).
-AUTOMATON_LIMIT = 1_000_000
-
-
-def _have_automaton() -> bool:
-    return importlib.util.find_spec("ahocorasick") is not None
-
-
-def _automaton_pass(lines: DataFrame, url_list: list[str], line: str, url: str) -> DataFrame:
-    """Rows of ``lines`` once per URL of ``url_list`` they contain, by an Aho-Corasick pass.
-
-    The per-partition function only uses pandas and pyahocorasick, so
-    it runs on workers that do not have this package installed.  Each
-    task builds the automaton once from the broadcast list.
-    """
-    bc = lines.sparkSession.sparkContext.broadcast(url_list)
-    out_schema = T.StructType(lines.schema.fields + [T.StructField(url, T.StringType(), False)])
-    names = lines.columns
-
-    def match(batches):
-        import ahocorasick
-        import pandas as pd
-        auto = ahocorasick.Automaton()
-        for u in bc.value:
-            auto.add_word(u, u)
-        auto.make_automaton()
-        for pdf in batches:
-            idx, hits = [], []
-            for pos, text in enumerate(pdf[line].tolist()):
-                if text is None:
-                    continue
-                for u in {value for _, value in auto.iter(text)}:
-                    idx.append(pos)
-                    hits.append(u)
-            part = pdf.iloc[idx].reset_index(drop=True)
-            part[url] = pd.Series(hits, dtype=object)
-            yield part[names + [url]]
-
-    return lines.mapInPandas(match, out_schema)
 
 
-def contained_urls(lines: DataFrame, urls: DataFrame, line: str = "line", url: str = "url",
-                   nested_loop_limit: int = NESTED_LOOP_LIMIT,
-                   automaton_limit: int = AUTOMATON_LIMIT) -> DataFrame:
+def contained_urls(lines: DataFrame, urls: DataFrame, line: str = "line", url: str = "url") -> DataFrame:
     """One row per (input row, listed URL it contains), with the URL as ``url``.
 
     ``urls`` must already be de-duplicated.  A URL repeated in one line
     still yields a single row.
     """
-    n = urls.count()
-    if n <= nested_loop_limit or not _have_automaton():
-        right = urls.select(F.col(url).alias("_url"))
-        joined = lines.join(F.broadcast(right), F.col(line).contains(F.col("_url")), "inner")
-        return joined.withColumnRenamed("_url", url)
-    chunks = -(-n // automaton_limit)
-    if chunks == 1:
-        return _automaton_pass(lines, [r[0] for r in urls.select(url).collect()], line, url)
-    tagged = urls.select(url, F.pmod(F.xxhash64(url), F.lit(chunks)).alias("_chunk")).checkpoint()
-    sizes = {r["_chunk"]: r["count"] for r in tagged.groupBy("_chunk").count().collect()}
-    passes = []
-    for c in range(chunks):
-        if not sizes.get(c):
-            continue
-        part = [r[0] for r in tagged.where(F.col("_chunk") == c).select(url).collect()]
-        passes.append(_automaton_pass(lines, part, line, url))
-    out = passes[0]
-    for p in passes[1:]:
-        out = out.unionByName(p)
-    return out
+    first, last, sizes = urls.agg(F.min(url), F.max(url), F.sort_array(F.collect_set(F.length(url)))).first()
+    if first is None:
+        return lines.where(F.lit(False)).withColumn(url, F.lit("").cast("string"))
+    prefix = commonprefix([first, last])
+    place = rf"(?s)(?=(\Q{prefix}\E.{{0,{sizes[-1] - len(prefix)}}}))"
+    lengths = F.array(*map(F.lit, sizes))
+    candidates = F.array_distinct(F.flatten(F.transform(
+        F.regexp_extract_all(F.col(line), F.lit(place), F.lit(1)),
+        lambda rest: F.transform(F.filter(lengths, lambda n: n <= F.length(rest)), lambda n: F.substr(rest, F.lit(1), n)))))
+    found = lines.select("*", F.explode(candidates).alias("_url"))
+    return found.join(urls.select(F.col(url).alias("_url")), "_url").select(*lines.columns, F.col("_url").alias(url))
 
 
 def match_url_list(df: DataFrame, urls: DataFrame, line: str = "line") -> DataFrame:

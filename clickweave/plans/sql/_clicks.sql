@@ -21,10 +21,10 @@ WITH toks AS (
   FROM clicks WHERE host IS NOT NULL
 ), search_raw AS (
   SELECT *, CASE engine
-      WHEN 'baidu' THEN coalesce(nullif(regexp_extract(url, '[?&]wd=([^&]*)', 1), ''),
-                                 nullif(regexp_extract(url, '[?&]word=([^&]*)', 1), ''))
-      WHEN '360' THEN nullif(regexp_extract(url, '[?&]q=([^&]*)', 1), '')
-      WHEN 'sogou' THEN nullif(regexp_extract(url, '[?&]query=([^&]*)', 1), '') END AS raw
+      WHEN 'baidu' THEN coalesce(nullif(regexp_extract(regexp_extract(url, '^[^?#]*([?][^#]*)', 1), '[?&]wd=([^&]*)', 1), ''),
+                                 nullif(regexp_extract(regexp_extract(url, '^[^?#]*([?][^#]*)', 1), '[?&]word=([^&]*)', 1), ''))
+      WHEN '360' THEN nullif(regexp_extract(regexp_extract(url, '^[^?#]*([?][^#]*)', 1), '[?&]q=([^&]*)', 1), '')
+      WHEN 'sogou' THEN nullif(regexp_extract(regexp_extract(url, '^[^?#]*([?][^#]*)', 1), '[?&]query=([^&]*)', 1), '') END AS raw
   FROM searches WHERE engine IS NOT NULL
 ), search_rows AS (
   SELECT * EXCLUDE (raw), try(url_decode(replace(raw, '+', ' '))) AS keyword

@@ -5,8 +5,7 @@ and then a commit marker under ``_commits/<id>``.  Readers only see
 batches that have a marker, so a run that stops half-way leaves nothing
 visible and can simply be repeated: re-writing a batch id overwrites its
 uncommitted files.  Rows of all committed batches are merged on read
-(sum, min or latest per key); :meth:`BatchTable.compact` folds them into
-one batch when their number grows.
+(sum, min or latest per key).
 
 This is append-and-merge storage in plain Parquet, so it runs on any
 file system Spark can write, without extra table-format libraries.
@@ -36,28 +35,24 @@ class BatchTable:
     def committed(self) -> list[int]:
         """Ids of committed batches, ascending (a small driver-side list)."""
         try:
-            marks = self.spark.read.option("recursiveFileLookup", "true").schema("batch bigint, floor bigint") \
+            marks = self.spark.read.option("recursiveFileLookup", "true").schema("batch bigint") \
                 .json(f"{self.path}/_commits")
             rows = marks.distinct().collect()
-        except AnalysisException:
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
-        floors = [r["floor"] for r in rows if r["floor"] is not None]
-        floor = max(floors) if floors else None
-        return sorted(r["batch"] for r in rows
-                      if r["batch"] is not None and (floor is None or r["batch"] >= floor))
+        return sorted(r["batch"] for r in rows if r["batch"] is not None)
 
     def next_batch(self) -> int:
         ids = self.committed()
         return (ids[-1] + 1) if ids else 0
 
-    def commit(self, batch: int, parts: dict[str, DataFrame], supersedes: bool = False) -> None:
-        """Write every part of ``batch``, then its commit marker.
-
-        With ``supersedes`` the batch replaces every earlier one.
-        """
+    def commit(self, batch: int, parts: dict[str, DataFrame]) -> None:
+        """Write every part of ``batch``, then its commit marker."""
         for name, df in parts.items():
             df.write.mode("overwrite").parquet(self._batch_dir(batch, name))
-        marker = self.spark.createDataFrame([(batch, batch if supersedes else None)], "batch bigint, floor bigint")
+        marker = self.spark.createDataFrame([(batch,)], "batch bigint")
         marker.coalesce(1).write.mode("overwrite").json(f"{self.path}/_commits/{batch:012d}")
 
     def read_part(self, part: str, schema: str, batches: Sequence[int] | None = None) -> DataFrame:
@@ -81,13 +76,3 @@ class BatchTable:
         else:
             agg = F.max_by(value, "_batch").alias(value)
         return rows.groupBy(*keys).agg(agg)
-
-    def compact(self, part: str, schema: str, keys: Sequence[str], value: str, merge: str = "sum",
-                carry: Sequence[tuple[str, str]] = ()) -> None:
-        """Fold all committed batches of ``part`` (and ``carry`` parts, concatenated) into one new batch."""
-        merged = self.read_merged(part, schema, keys, value, merge).checkpoint()
-        parts = {part: merged}
-        for name, s in carry:
-            parts[name] = self.read_part(name, s).drop("_batch").distinct().checkpoint()
-        batch = self.next_batch()
-        self.commit(batch, parts, supersedes=True)

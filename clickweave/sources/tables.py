@@ -27,7 +27,7 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     Spark's text source does not expose byte offsets, so ``offset`` is
     NULL here; the Parquet log table carries them.
     """
-    return (spark.read.text(path)
+    return (spark.read.text(path, lineSep="\n")
             .select(F.col("_metadata.file_path").alias("file"),
                     F.lit(None).cast("bigint").alias("offset"),
                     F.col("value").alias("line")))

@@ -8,9 +8,10 @@ epoch id.  A replayed epoch (after a restart) rewrites the same batch,
 so the sink is exactly-once together with the query checkpoint; the
 final result is the latest value per key over committed batches.
 
-Lateness is measured in calendar days behind the file day.  Event times
-of a line three days late can lie up to four days behind the newest
-event, so the watermarks allow four days.
+Lateness is measured in calendar days behind the file day.  A click's day
+for the watermark is the earlier of its own date and its file's day, so a
+click with a wrong future date cannot make later ones late.  State and
+stored counts are kept by that day as well and summed on read.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickweave.functions.dates import path_day
 from clickweave.operators.clicks import parse_clicks, split_clicks, with_fields
 from clickweave.operators.keywords import SEARCH_ENGINES, search_terms
 from clickweave.operators.matching import contained_urls
@@ -59,19 +61,28 @@ def run_available(df: DataFrame, table: BatchTable, part: str, checkpoint: str,
     q.awaitTermination()
 
 
+def with_seen_day(clicks: DataFrame) -> DataFrame:
+    """Add the watermarked ``seen_day``: the click's date, but no later than its file's day (or today)."""
+    day = F.least("date", F.coalesce(path_day(F.col("file")), F.current_date()))
+    return clicks.withColumn("seen_day", day.cast("timestamp")).withWatermark("seen_day", LATENESS)
+
+
+def read_counts(table: BatchTable, schema: str, keys: list[str], value: str) -> DataFrame:
+    """Latest count of each key and seen day, summed per key."""
+    latest = table.read_merged("data", f"{schema}, seen_day timestamp", [*keys, "seen_day"], value, "latest")
+    return latest.groupBy(*keys).agg(F.sum(value).alias(value))
+
+
 TERM_SCHEMA = "engine string, date date, keyword string, freq bigint"
 
 
 def term_counts(spark: SparkSession, log_path: str, state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running search-term counts per engine, date and term; restartable from ``state_dir``."""
     rows = search_terms(parse_clicks(log_stream(spark, log_path, max_files_per_trigger)), SEARCH_ENGINES)
-    agg = (rows.withColumn("_day", F.col("date").cast("timestamp"))
-               .withWatermark("_day", LATENESS)
-               .groupBy("engine", "date", "keyword", "_day").agg(F.count(F.lit(1)).alias("freq"))
-               .drop("_day"))
+    agg = with_seen_day(rows).groupBy("engine", "date", "keyword", "seen_day").agg(F.count(F.lit(1)).alias("freq"))
     table = BatchTable(spark, f"{state_dir}/table")
     run_available(agg, table, "data", f"{state_dir}/checkpoint")
-    return table.read_merged("data", TERM_SCHEMA, ["engine", "date", "keyword"], "freq", "latest")
+    return read_counts(table, TERM_SCHEMA, ["engine", "date", "keyword"], "freq")
 
 
 LOGIN_SCHEMA = "app string, window_start timestamp, logins bigint"
@@ -82,13 +93,11 @@ def hourly_app_logins(spark: SparkSession, log_path: str, endpoints: DataFrame,
     """Hourly login counts per app over the log stream."""
     clicks = parse_clicks(log_stream(spark, log_path, max_files_per_trigger))
     logins = app_logins(clicks, endpoints).where(F.col("event_ts").isNotNull())
-    agg = (logins.withWatermark("event_ts", LATENESS)
-                 .groupBy("app", F.window("event_ts", "1 hour").alias("w"))
-                 .agg(F.count(F.lit(1)).alias("logins"))
-                 .select("app", F.col("w.start").alias("window_start"), "logins"))
+    hour = F.date_trunc("hour", "event_ts").alias("window_start")
+    agg = with_seen_day(logins).groupBy("app", hour, "seen_day").agg(F.count(F.lit(1)).alias("logins"))
     table = BatchTable(spark, f"{state_dir}/table")
     run_available(agg, table, "data", f"{state_dir}/checkpoint")
-    return table.read_merged("data", LOGIN_SCHEMA, ["app", "window_start"], "logins", "latest")
+    return read_counts(table, LOGIN_SCHEMA, ["app", "window_start"], "logins")
 
 
 HITS_SCHEMA = "url string, date date, freq bigint"
@@ -100,12 +109,10 @@ def daily_url_hits(spark: SparkSession, log_path: str, urls: DataFrame, state_di
     raw = log_stream(spark, log_path, max_files_per_trigger).where(F.col("line").contains(site))
     dated = with_fields(raw).where(F.col("date").isNotNull()).select("file", "offset", "line", "date")
     hits = contained_urls(dated, urls, "line")
-    agg = (hits.withColumn("_day", F.col("date").cast("timestamp"))
-               .withWatermark("_day", LATENESS)
-               .groupBy("url", "date", "_day").agg(F.count(F.lit(1)).alias("freq")).drop("_day"))
+    agg = with_seen_day(hits).groupBy("url", "date", "seen_day").agg(F.count(F.lit(1)).alias("freq"))
     table = BatchTable(spark, f"{state_dir}/table")
     run_available(agg, table, "data", f"{state_dir}/checkpoint")
-    return table.read_merged("data", HITS_SCHEMA, ["url", "date"], "freq", "latest")
+    return read_counts(table, HITS_SCHEMA, ["url", "date"], "freq")
 
 
 SEEN_SCHEMA = "cookie string, company string, site string, first_date date"

@@ -50,7 +50,7 @@ def test_partition_overwrite_keeps_untouched_dates(spark, tmp_dir):
     assert got == [("x", "2024-03-01"), ("z", "2024-03-02")]
 
 
-def test_batch_table_ignores_uncommitted_and_compacts(spark, tmp_dir):
+def test_batch_table_ignores_uncommitted(spark, tmp_dir):
     t = BatchTable(spark, os.path.join(tmp_dir, "t"))
     df = spark.createDataFrame([("a", 1)], "k string, n bigint")
     t.commit(0, {"data": df})
@@ -58,9 +58,6 @@ def test_batch_table_ignores_uncommitted_and_compacts(spark, tmp_dir):
     assert t.committed() == [0]
     t.commit(1, {"data": df})
     assert {r.k: r.n for r in t.read_merged("data", "k string, n bigint", ["k"], "n").collect()} == {"a": 2}
-    t.compact("data", "k string, n bigint", ["k"], "n")
-    assert t.committed() == [2]
-    assert {r.k: r.n for r in t.read_merged("data", "k string, n bigint", ["k"], "n").collect()} == {"a": 2}
 
 
 def _line(day, clock, query, file_day):

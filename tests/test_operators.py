@@ -29,17 +29,6 @@ def test_url_matching_once_per_url(spark):
     assert counts == {"http://q/a": 2, "http://q/b": 1}
 
 
-def test_url_matching_automaton_path_agrees(spark):
-    urls = spark.createDataFrame([(f"http://q/{i}.html",) for i in range(30)], "url string")
-    df = log_df(spark, [f"k http://q/{i}.html http://q/{(i * 7) % 30}.html" for i in range(40)])
-    loop = sorted((r.offset, r.url) for r in contained_urls(df, urls, nested_loop_limit=1000).collect())
-    auto = sorted((r.offset, r.url) for r in contained_urls(df, urls, nested_loop_limit=5).collect())
-    assert loop == auto and len(loop) > 40
-    chunked = sorted((r.offset, r.url)
-                     for r in contained_urls(df, urls, nested_loop_limit=5, automaton_limit=7).collect())
-    assert chunked == loop
-
-
 def test_min_frequency_is_strict(spark):
     df = spark.createDataFrame([("a", 2), ("b", 3)], "key string, freq bigint")
     assert [r.key for r in min_frequency(df, 2).collect()] == ["b"]

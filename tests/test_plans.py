@@ -13,7 +13,7 @@ def plan(df):
                                  logs.account_hit_counts, companies.company_page_report, stocks.stock_page_hits])
 def test_log_path_has_no_python(spark, sf0001, job):
     p = plan(job(spark, sf0001))
-    assert "Python" not in p and "ArrowEval" not in p
+    assert not any(word in p for word in ("Python", "Pandas", "Arrow"))
 
 
 @pytest.mark.parametrize("job", [logs.substring_lines, logs.keyword_mention_lines, logs.account_prefix_lines,
@@ -29,7 +29,7 @@ def test_filters_reach_the_scan(spark, sf0001):
 
 
 def test_lookups_are_broadcast(spark, sf0001):
-    assert "BroadcastNestedLoopJoin" in plan(stocks.stock_page_hits(spark, sf0001))
+    assert "NestedLoop" not in plan(stocks.stock_page_hits(spark, sf0001))
     assert "BroadcastHashJoin" in plan(companies.company_page_report(spark, sf0001))
 
 
