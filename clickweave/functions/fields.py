@@ -78,13 +78,3 @@ def keep_if(value: Column, predicate) -> Column:
     of the whole expression.
     """
     return F.explode(F.filter(F.array(value), predicate))
-
-
-def project_fields(df, layout: dict[str, int], line: str = "line"):
-    """Add one column per ``{name: position}`` entry (``-1`` is the last field).
-
-    Missing fields are NULL.  The token array is computed once and shared
-    by every projected column.
-    """
-    arr = tokens(line)
-    return df.select("*", *[field_at(arr, pos).alias(name) for name, pos in layout.items()])

@@ -88,12 +88,6 @@ def url_path(url) -> Column:
                   F.regexp_extract(u, SCHEME + r"[^/?#]*([^?#]*)", 1))
 
 
-def url_query(url) -> Column:
-    """Query of a URL without the ``?`` (NULL if it has none)."""
-    u = _col(url)
-    return F.when(u.contains("?"), F.regexp_extract(u, r"\?([^#]*)", 1))
-
-
 def page_key(url) -> Column:
     """URL without scheme, query or fragment, with the host lower-cased."""
     rest = F.regexp_extract(F.regexp_replace(_col(url), F.lit(SCHEME), F.lit("")), r"^[^?#]*", 0)

@@ -53,13 +53,18 @@ def reject_reason(line: Column, t: Column, date: Column) -> Column:
 
 
 def parse_clicks(log: DataFrame) -> DataFrame:
-    """Clicks of a ``file, offset, line`` log as typed columns.
+    """Typed clicks of a ``file, offset, line`` log; see :func:`typed_clicks`."""
+    return typed_clicks(with_fields(log))
+
+
+def typed_clicks(fields: DataFrame) -> DataFrame:
+    """Clicks among the rows of :func:`with_fields` as typed columns.
 
     ``-`` becomes NULL in text fields; ``event_ts`` is the day plus the
     ``HH:mm:ss`` field (NULL if that is invalid); ``device`` comes from
     the agent.  Nothing is decoded or lower-cased.
     """
-    parsed = with_fields(log).where(F.col("date").isNotNull())
+    parsed = fields.where(F.col("date").isNotNull())
     t = F.col("_t")
     cols = {name: _dash_null(F.get(t, pos - 1)) for name, pos in LAYOUT.items() if name in TEXT_FIELDS}
     return parsed.select(
@@ -71,17 +76,21 @@ def parse_clicks(log: DataFrame) -> DataFrame:
     )
 
 
+def rejected_lines(fields: DataFrame) -> DataFrame:
+    """Rows of :func:`with_fields` that are not clicks, as ``file, offset, line, reason``."""
+    return (fields.select("file", "offset", "line",
+                          reject_reason(F.col("line"), F.col("_t"), F.col("date")).alias("reason"))
+            .where(F.col("reason").isNotNull()))
+
+
 def split_clicks(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(clicks, rejects)``; rejects keep ``file, offset, line, reason``."""
-    clicks = parse_clicks(log)
-    staged = with_fields(log)
-    rejects = (staged.select("file", "offset", "line",
-                             reject_reason(F.col("line"), F.col("_t"), F.col("date")).alias("reason"))
-               .where(F.col("reason").isNotNull()))
-    return clicks, rejects
+    fields = with_fields(log)
+    return typed_clicks(fields), rejected_lines(fields)
 
 
 def split_dated(log: DataFrame, line: str = "line") -> DataFrame:
     """Every row with its trailing ``date`` (NULL unless a real ``yyyyMMdd``) and ``is_valid``."""
-    d = strict_date(last_token(line))
-    return log.select("*", d.alias("date"), d.isNotNull().alias("is_valid"))
+    last = log.select("*", once(last_token(line)).alias("_last"))
+    dated = last.select(*log.columns, once(strict_date(F.col("_last"))).alias("date"))
+    return dated.withColumn("is_valid", F.col("date").isNotNull())

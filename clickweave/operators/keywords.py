@@ -146,11 +146,6 @@ def rule_decode(raw: Column, rule: SiteRule) -> Column:
     return F.nullif(term, F.lit(""))
 
 
-def rule_term(url: Column, rule: SiteRule) -> Column:
-    """Decoded term of one rule from a URL; NULL when there is none or it is malformed."""
-    return rule_decode(rule_raw(url, rule), rule)
-
-
 def search_terms(clicks: DataFrame, rules: Sequence[SiteRule] = SEARCH_ENGINES,
                  label: str = "engine", host: str = "host", url: str = "url") -> DataFrame:
     """Clicks that are searches on one of ``rules``, with ``label`` and ``keyword``.

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, RegexTokenizer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.operators.clicks import MOBILE_MARKERS
@@ -87,7 +87,7 @@ def agent_table(clicks: DataFrame) -> DataFrame:
 def device_pipeline() -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="agent", outputCol="words", pattern=r"[^A-Za-z]+", toLowercase=True),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 12),
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=1 << 12),
         LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=50, regParam=0.01),
     ])
 
@@ -110,38 +110,42 @@ def device_model(agents: DataFrame, seed: int = 7):
 
 
 def classify_agents(agents: DataFrame, model) -> DataFrame:
-    """Every agent with its rule label, model label and mobile probability."""
+    """Every agent with its rule label, model label and mobile probability.
+
+    The model has no view (NULL) of an agent without any word it was trained on.
+    """
     scored = model.transform(agents.withColumn("label", F.lit(0.0)).withColumn("weight", F.lit(1.0)))
-    p = vector_to_array("probability")[1]
+    known = F.exists(vector_to_array("features"), lambda n: n > 0)
+    p = F.when(known, vector_to_array("probability")[1])
+    label = F.when(known, F.when(F.col("prediction") == 1.0, "mobile").otherwise("pc"))
     return scored.select("agent", "hits", "rule_device",
-                         F.when(F.col("prediction") == 1.0, "mobile").otherwise("pc").alias("model_device"),
-                         p.alias("p_mobile"),
-                         F.coalesce("rule_device", F.when(F.col("prediction") == 1.0, "mobile")
-                                    .otherwise("pc")).alias("device"))
+                         label.alias("model_device"), p.alias("p_mobile"),
+                         F.coalesce("rule_device", label).alias("device"))
 
 
-def forecast_terms(daily: DataFrame, keys: list[str], min_total: int = 20, window_days: int = 7) -> DataFrame:
-    """Next-day count per series from a least-squares line over its last ``window_days`` days.
+def forecast_terms(daily: DataFrame, keys: list[str], min_total: int = 20, window_days: int = 7,
+                   last_day: Column | None = None) -> DataFrame:
+    """Count per series on the day after ``last_day``, from a least-squares line over the days up to it.
 
-    ``daily`` holds ``keys..., date, freq``.  Days without searches inside
-    a series' span count as 0.  Series whose total is below ``min_total``
-    are left out.  The forecast is clipped at 0.
+    ``daily`` holds ``keys..., date, freq``.  The line covers the last
+    ``window_days`` days, or those since the series began; days without
+    searches count as 0.  ``last_day`` is by default the latest date of all
+    series, and later dates are ignored.  Series whose total is below
+    ``min_total`` are left out.  The forecast is clipped at 0.
 
-    With ``x`` the day offset from the series' last day, the fitted days
-    are consecutive, so ``n``, the sum of ``x`` and the sum of ``x**2``
-    have closed forms; only active days contribute to the sums over
-    counts.  One window per series (its active days) gives the span and
-    total, so the counts are read once and zero days are never built.
+    With ``x`` the day offset from the last day, the fitted days are
+    consecutive, so ``n``, the sum of ``x`` and the sum of ``x**2`` have
+    closed forms; only active days contribute to the sums over counts, and
+    one aggregate gives them all.
     """
-    w = Window.partitionBy(*keys)
-    spans = daily.select(*keys, "date", "freq", F.min("date").over(w).alias("lo"), F.max("date").over(w).alias("hi"),
-                         F.sum("freq").over(w).alias("total"))
-    start = F.greatest("lo", F.date_sub("hi", window_days - 1))
-    recent = spans.where((F.col("total") >= min_total) & (F.col("date") >= start))
+    end = daily.agg(F.max("date")).scalar() if last_day is None else last_day
+    known = daily.withColumn("hi", end).where(F.col("date") <= F.col("hi"))
     x = F.datediff("date", "hi").cast("double")
-    y = F.col("freq").cast("double")
-    sums = recent.groupBy(*keys, "hi", "lo").agg(F.sum(y).alias("sy"), F.sum(x * y).alias("sxy"))
-    n = (F.datediff("hi", start) + 1).cast("double")
+    y = F.when(F.col("date") > F.date_sub("hi", window_days), F.col("freq")).otherwise(0).cast("double")
+    sums = (known.groupBy(*keys, "hi").agg(F.min("date").alias("lo"), F.sum("freq").alias("total"),
+                                           F.sum(y).alias("sy"), F.sum(x * y).alias("sxy"))
+            .where(F.col("total") >= min_total))
+    n = F.least(F.datediff("hi", "lo") + 1, F.lit(window_days)).cast("double")
     sx = -n * (n - 1) / 2
     sxx = (n - 1) * n * (2 * n - 1) / 6
     stats = sums.select(*keys, "hi", n.alias("n"), sx.alias("sx"), sxx.alias("sxx"), "sy", "sxy")
@@ -151,7 +155,3 @@ def forecast_terms(daily: DataFrame, keys: list[str], min_total: int = 20, windo
     return stats.select(*keys, F.date_add("hi", 1).alias("forecast_date"),
                         F.greatest(F.lit(0.0), intercept + slope).alias("forecast"),
                         (F.col("sy") / F.col("n")).alias("recent_avg"), slope.alias("trend"))
-
-
-def rank_within(df: DataFrame, groups: list[str], value: str, name: str = "rank") -> DataFrame:
-    return df.withColumn(name, F.dense_rank().over(Window.partitionBy(*groups).orderBy(F.col(value).desc())))

@@ -47,8 +47,12 @@ def redelivered(log: DataFrame) -> DataFrame:
     """Lines (byte for byte, blanks ignored) held by more than one row.
 
     ``first_file``/``first_offset`` is the smallest ``(file, offset)``.
+    Hashes that occur once are ruled out first, so only lines that may be
+    repeated are grouped by their text.
     """
-    return (log.where(~is_blank("line"))
+    lines = log.where(~is_blank("line")).withColumn("_hash", F.xxhash64("line"))
+    repeated = lines.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash")
+    return (lines.join(repeated, "_hash", "left_semi")
                .groupBy("line")
                .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("file", "offset")).alias("first"))
                .where(F.col("copies") > 1)

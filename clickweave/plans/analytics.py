@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickweave.functions.dates import path_day
 from clickweave.operators.clicks import parse_clicks
-from clickweave.operators.counts import count_by
 from clickweave.operators.models import (account_profiles, agent_table, classify_agents, device_model,
                                          forecast_terms, segment_accounts)
 from clickweave.plans.search import search_rows
@@ -33,6 +34,11 @@ def device_from_agent_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_volume_forecast(spark: SparkSession, data_dir: str, min_total: int = 20) -> DataFrame:
-    """Next-day search count forecast per frequent (engine, term) from its last seven days."""
-    daily = count_by(search_rows(spark, data_dir), ["engine", "keyword", "date"])
-    return forecast_terms(daily, ["engine", "keyword"], min_total=min_total)
+    """Search count per frequent (engine, term) on the day after the log's last, from the seven days before.
+
+    The last day is the latest date of a click that is not after its file's day, so a wrong future date does not move it.
+    """
+    seen = F.when(F.coalesce(F.col("date") <= path_day(F.col("file")), F.lit(True)), F.col("date"))
+    daily = (search_rows(spark, data_dir).groupBy("engine", "keyword", "date")
+             .agg(F.count(F.lit(1)).alias("freq"), F.max(seen).alias("seen")))
+    return forecast_terms(daily, ["engine", "keyword"], min_total=min_total, last_day=daily.agg(F.max("seen")).scalar())

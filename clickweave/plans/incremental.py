@@ -10,15 +10,16 @@ one-shot batch result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.functions.dates import path_day
 from clickweave.operators.clicks import parse_clicks
-from clickweave.operators.counts import count_by
+from clickweave.operators.counts import count_by, min_frequency
 from clickweave.operators.keywords import SEARCH_ENGINES, search_terms
 from clickweave.operators.reports import company_visits, first_seen
-from clickweave.plans.search import engine_term_report
 from clickweave.session import scratch_path
 from clickweave.sources.batches import BatchTable
 from clickweave.sources.sinks import write_partitioned
@@ -28,118 +29,107 @@ from clickweave.streaming import jobs as streams
 
 TERM_SCHEMA = "engine string, date date, keyword string, freq bigint"
 SEEN_SCHEMA = "cookie string, company string, site string, first_date date"
+REPORT_SCHEMA = "keyword string, freq bigint, engine string, device string, date date"
 FILES_SCHEMA = "file string"
 
 
-def _new_files(table: BatchTable, batch: DataFrame, ids: list[int]) -> DataFrame:
-    absorbed = table.read_part("files", FILES_SCHEMA, ids).select("file")
-    return batch.select("file").distinct().join(absorbed, "file", "left_anti").checkpoint()
+def _of_files(rows: DataFrame, files: DataFrame, how: str) -> DataFrame:
+    """Rows whose file is (``left_semi``) or is not (``left_anti``) among ``files``."""
+    return rows.join(files.select(F.col("file").alias("_file")), F.col("file").eqNullSafe(F.col("_file")), how)
 
 
-def absorb_term_counts(table: BatchTable, batch: DataFrame) -> bool:
-    """Add search-term counts of files in ``batch`` that ``table`` has not absorbed yet.
+def _absorb(table: BatchTable, batch: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> bool:
+    """Commit what ``summarise`` makes of the clicks in files that ``table`` has not absorbed yet.
 
     Files already absorbed are skipped, so re-applying a batch or
     repeating a failed run changes nothing.  Returns whether a batch
     was committed.
     """
     ids = table.committed()
-    files = _new_files(table, batch, ids)
+    files = _of_files(batch.select("file").distinct(), table.read_part("files", FILES_SCHEMA, ids), "left_anti").checkpoint()
     if files.isEmpty():
         return False
-    rows = batch.join(files, "file", "left_semi")
-    counts = count_by(search_terms(parse_clicks(rows), SEARCH_ENGINES), ["engine", "date", "keyword"])
-    table.commit(ids[-1] + 1 if ids else 0, {"data": counts, "files": files})
+    rows = summarise(parse_clicks(_of_files(batch, files, "left_semi")))
+    table.commit(ids[-1] + 1 if ids else 0, {"data": rows, "files": files})
     return True
 
 
+def absorb_term_counts(table: BatchTable, batch: DataFrame) -> bool:
+    """Add search-term counts of new files in ``batch``."""
+    return _absorb(table, batch, lambda clicks: count_by(search_terms(clicks, SEARCH_ENGINES), ["engine", "date", "keyword"]))
+
+
 def read_term_counts(table: BatchTable) -> DataFrame:
     return table.read_merged("data", TERM_SCHEMA, ["engine", "date", "keyword"], "freq", "sum")
 
 
 def absorb_first_seen(table: BatchTable, batch: DataFrame, company_pages: DataFrame) -> bool:
     """Merge first visit dates of new files into ``table`` (earlier date wins)."""
-    ids = table.committed()
-    files = _new_files(table, batch, ids)
-    if files.isEmpty():
-        return False
-    rows = batch.join(files, "file", "left_semi")
-    seen = first_seen(company_visits(parse_clicks(rows), company_pages))
-    table.commit(ids[-1] + 1 if ids else 0, {"data": seen, "files": files})
-    return True
+    return _absorb(table, batch, lambda clicks: first_seen(company_visits(clicks, company_pages)))
 
 
 def read_first_seen(table: BatchTable) -> DataFrame:
     return table.read_merged("data", SEEN_SCHEMA, ["cookie", "company", "site"], "first_date", "min")
 
 
-def delivery_days(log: DataFrame) -> list:
-    """Distinct delivery days of the log files (a short list: one entry per day)."""
-    return sorted(r[0] for r in log.select(path_day(F.col("file")).alias("d")).distinct().collect()
-                  if r[0] is not None)
-
+def delivery_halves(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The log's files up to about the middle delivery day, and the others.
 
-def _runs(log: DataFrame) -> list[list]:
-    days = delivery_days(log)
-    half = (len(days) + 1) // 2
-    return [days[half:], days[:half], days[:half]] if len(days) > 1 else [days, days]
-
-
-def _by_days(log: DataFrame, days: list) -> DataFrame:
-    return log.where(path_day(F.col("file")).isin(days))
+    The files are told apart by one comparison with a file name, which the
+    Parquet reader uses to skip row groups.
+    """
+    firsts = sorted(r[0] for r in log.where(F.col("file").isNotNull()).groupBy(path_day(F.col("file")))
+                    .agg(F.min("file")).select("min(file)").collect())  # one row per day
+    earlier = F.col("file") < F.lit(firsts[len(firsts) // 2] if firsts else "")
+    return log.where(earlier), log.where(~earlier | F.col("file").isNull())
 
 
 def term_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative daily term counts after absorbing the log in several batches, one repeated."""
-    log = read_log(spark, data_dir)
+    earlier, later = delivery_halves(read_log(spark, data_dir))
     table = BatchTable(spark, scratch_path(spark, "term-counts"))
-    for days in _runs(log):
-        absorb_term_counts(table, _by_days(log, days))
-    undated = log.where(path_day(F.col("file")).isNull())
-    absorb_term_counts(table, undated)
+    for batch in (later, earlier, earlier):
+        absorb_term_counts(table, batch)
     return read_term_counts(table)
 
 
 def visitor_first_seen_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-seen dates per cookie, company and site after merging the log in several runs."""
-    log = read_log(spark, data_dir)
+    earlier, later = delivery_halves(read_log(spark, data_dir))
     pages = read_table(spark, data_dir, "company_pages")
     table = BatchTable(spark, scratch_path(spark, "first-seen"))
-    for days in _runs(log):
-        absorb_first_seen(table, _by_days(log, days), pages)
-    absorb_first_seen(table, log.where(path_day(F.col("file")).isNull()), pages)
+    for batch in (later, earlier, earlier):
+        absorb_first_seen(table, batch, pages)
     return read_first_seen(table)
 
 
-def refresh_report_dates(log_received: DataFrame, batch: DataFrame, out: str, threshold: int = 2) -> list:
-    """Recompute the search-engine report for every date ``batch`` touches and overwrite those partitions.
+def refresh_report(table: BatchTable, batch: DataFrame, out: str, threshold: int = 2) -> list:
+    """Bring the search-engine report at ``out`` up to date with the files in ``batch``.
 
-    ``log_received`` is every file received so far (``batch`` included).
-    Only the touched date partitions are replaced; a restart recomputes
-    the same dates and writes the same partitions.  Returns the dates.
+    ``table`` keeps the counts of all files received so far, below the
+    threshold too, so only new files are parsed.  Every date in the runs
+    that brought the batch's files is written anew from those counts; other
+    date partitions stay.  A restart writes the same partitions again.
+    Returns the dates.
     """
-    touched = sorted(r[0] for r in parse_clicks(batch).select("date").distinct().collect())
-    if not touched:
-        return []
-    clicks = parse_clicks(log_received).where(F.col("date").isin(touched))
-    report = engine_term_report(search_terms(clicks, SEARCH_ENGINES), threshold)
+    keys = ["keyword", "engine", "device", "date"]
+    _absorb(table, batch, lambda clicks: count_by(search_terms(clicks, SEARCH_ENGINES), keys))
+    runs = _of_files(table.read_part("files", FILES_SCHEMA), batch.select("file").distinct(), "left_semi")
+    ids = sorted(r[0] for r in runs.select("_batch").distinct().collect())
+    touched = sorted(r[0] for r in table.read_part("data", REPORT_SCHEMA, ids).select("date").distinct().collect())
+    counts = table.read_merged("data", REPORT_SCHEMA, keys, "freq").where(F.col("date").isin(touched))
+    report = min_frequency(counts, threshold).select("keyword", "freq", "engine", "device", "date")
     write_partitioned(report, out, by="date", mode="overwrite", dynamic=True)
     return touched
 
 
 def daily_report_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored search-engine report after runs over successive delivery days, one repeated."""
-    log = read_log(spark, data_dir)
-    out = scratch_path(spark, "engine-report")
-    days = delivery_days(log)
-    half = (len(days) + 1) // 2
-    runs = [days[:half], days[half:], days[half:]] if len(days) > 1 else [days]
-    received: list = []
-    for run in runs:
-        received = sorted(set(received) | set(run))
-        refresh_report_dates(_by_days(log, received), _by_days(log, run), out)
-    stored = spark.read.parquet(out)
-    return stored.select("keyword", "freq", "engine", "device", F.col("date").cast("date").alias("date"))
+    """The stored search-engine report after runs over successive deliveries, one repeated."""
+    earlier, later = delivery_halves(read_log(spark, data_dir))
+    table, out = BatchTable(spark, scratch_path(spark, "report-counts")), scratch_path(spark, "engine-report")
+    for batch in (earlier, later, later):
+        refresh_report(table, batch, out)
+    return spark.read.schema(REPORT_SCHEMA).parquet(out).select("keyword", "freq", "engine", "device", "date")
 
 
 def streaming_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:

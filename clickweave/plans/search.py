@@ -20,13 +20,13 @@ from clickweave.operators.ordering import sort_by_count
 from clickweave.sources.tables import read_log
 
 # Shopping sites of the e-commerce report; Tmall form-encodes terms in GBK,
-# Suning and Yihaodian carry the term in the path.
+# Suning and Yihaodian have hosts for searches, with the term in the path.
 SHOPPING_SITES = (
     SiteRule("tmall", "tmall.com", ("q=",), charset="GBK", on_error="keep", trim=True),
     SiteRule("taobao", "taobao.com", ("q=",), deep=True),
     SiteRule("jd", "jd.com", ("keyword=",), deep=True),
-    SiteRule("suning", "suning.com", (), deep=True, path_term=r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*/([^/?#]+)"),
-    SiteRule("yhd", "yhd.com", (), deep=True, path_term=r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*/[^/?#]*/k([^/?#]+)"),
+    SiteRule("suning", "search.suning.com", (), deep=True, path_term=r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*/([^/?#]+)"),
+    SiteRule("yhd", "search.yhd.com", (), deep=True, path_term=r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*/[^/?#]*/k([^/?#]+)"),
     SiteRule("vip", "vip.com", ("keyword=",), deep=True),
 )
 
@@ -73,17 +73,21 @@ def daily_baidu_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_by(daily_terms(read_log(spark, data_dir)), ["engine", "date", "keyword"])
 
 
-def site_term_counts(spark: SparkSession, data_dir: str, site: str = "s.taobao.com",
-                     prefixes: tuple[str, ...] = ("q=",), terminator: str = "&",
-                     charset: str = "UTF-8", threshold: int = 0) -> DataFrame:
-    """Deep-cleaned term counts of one site above ``threshold`` (defaults: Taobao, ``q=``)."""
+def site_terms(log: DataFrame, site: str = "s.taobao.com", prefixes: tuple[str, ...] = ("q=",),
+               position: int = 15, terminator: str = "&", charset: str = "UTF-8", threshold: int = 0) -> DataFrame:
+    """Deep-cleaned term counts of one site above ``threshold``, from field ``position`` (defaults: Taobao, ``q=``)."""
     if charset.upper().replace("-", "") != "UTF8":
-        enable_charset_decoding(spark)
-    terms = extract_search_terms(read_log(spark, data_dir), site, prefixes, position=15,
+        enable_charset_decoding(log.sparkSession)
+    terms = extract_search_terms(log, site, prefixes, position=position,
                                  terminator=terminator, deep=True, charset=charset)
     return min_frequency(count_by(terms, ["keyword"]), threshold)
 
 
+def site_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deep-cleaned term counts of Taobao's search pages."""
+    return site_terms(read_log(spark, data_dir))
+
+
 def site_clicks(spark: SparkSession, data_dir: str, rules) -> DataFrame:
     """Typed clicks of lines that name one of the rule hosts."""
     return parse_clicks(read_log(spark, data_dir).where(mentions_rule_host(rules)))
@@ -181,9 +185,8 @@ def approx_top_terms(spark: SparkSession, data_dir: str, support: float = 0.0007
     ``support`` sits between the must-include (0.1%) and must-exclude
     (0.05%) bounds of the heavy-hitter definition.
     """
-    rows = search_rows(spark, data_dir).select("keyword")
-    counts = count_by(rows, ["keyword"])
-    total = rows.agg(F.count(F.lit(1)).alias("n")).scalar()
+    counts = count_by(search_rows(spark, data_dir), ["keyword"])
+    total = counts.agg(F.sum("freq")).scalar()
     return counts.where(F.col("freq") > total * F.lit(support)).select("keyword", "freq")
 
 

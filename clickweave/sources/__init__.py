@@ -1,7 +1,7 @@
 """Sources and sinks: Parquet tables, raw text files, text and Parquet outputs."""
 
 from clickweave.sources.sinks import (write_counts, write_lines, write_partitioned,
-                                      write_sorted_text, write_tsv)
+                                      write_split_lines, write_tsv)
 from clickweave.sources.tables import read_log, read_log_lines, read_table, table_path
 from clickweave.sources.text import (clean_url_list, parse_count_lines, parse_matrix_lines,
                                      read_counts, read_matrix_entries, read_url_list)
@@ -9,5 +9,5 @@ from clickweave.sources.text import (clean_url_list, parse_count_lines, parse_ma
 __all__ = [
     "clean_url_list", "parse_count_lines", "parse_matrix_lines", "read_counts", "read_log",
     "read_log_lines", "read_matrix_entries", "read_table", "read_url_list", "table_path",
-    "write_counts", "write_lines", "write_partitioned", "write_sorted_text", "write_tsv",
+    "write_counts", "write_lines", "write_partitioned", "write_split_lines", "write_tsv",
 ]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -57,11 +57,7 @@ def write_partitioned(df: DataFrame, path: str, by: str | Sequence[str] = "date"
     writer.parquet(path)
 
 
-def write_sorted_text(df: DataFrame, path: str, columns: Sequence[str], mode: str = "errorifexists") -> None:
-    """Write an ordered DataFrame as tab-separated text; file order follows row order.
-
-    Spark writes one file per partition of a range-partitioned sort, and
-    part numbers follow the ranges, so reading the files in name order
-    gives the global order.
-    """
-    write_tsv(df, path, columns, mode)
+def write_split_lines(df: DataFrame, path: str, is_valid: Column, column: str = "line", mode: str = "errorifexists") -> None:
+    """Write lines to ``<path>/part=valid`` and ``<path>/part=rejected`` in one pass, unchanged."""
+    part = F.when(is_valid, "valid").otherwise("rejected").alias("part")
+    df.select(F.col(column).alias("value"), part).write.mode(mode).partitionBy("part").text(path)

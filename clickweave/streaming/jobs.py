@@ -16,13 +16,13 @@ stored counts are kept by that day as well and summed on read.
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.functions.dates import path_day
-from clickweave.operators.clicks import parse_clicks, split_clicks, with_fields
+from clickweave.operators.clicks import parse_clicks, rejected_lines, typed_clicks, with_fields
 from clickweave.operators.keywords import SEARCH_ENGINES, search_terms
 from clickweave.operators.matching import contained_urls
 from clickweave.operators.reports import app_logins, company_visits, visitors
@@ -33,11 +33,9 @@ LATENESS = "4 days"
 
 
 def stream_path(path: str) -> str:
-    """A path the file source accepts: a folder as is, a single file as a one-file glob."""
+    """A path the file source accepts for a folder and for a single file: a glob that only ``path`` matches."""
     p = path.rstrip("/")
-    if os.path.isfile(p) or (p.endswith(".parquet") and not os.path.isdir(p)):
-        return p[:-1] + "[" + p[-1] + "]"
-    return p
+    return p[:-1] + "[" + p[-1] + "]"
 
 
 def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -49,12 +47,21 @@ def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None
 
 
 def run_available(df: DataFrame, table: BatchTable, part: str, checkpoint: str, mode: str = "update",
-                  transform=None) -> None:
-    """Process everything available now, committing each micro-batch to ``table``."""
+                  split: Callable[[DataFrame], dict[str, DataFrame]] | None = None) -> None:
+    """Process everything available now, committing each micro-batch to ``table``.
+
+    ``split`` makes several parts of a micro-batch, which is then computed once for all of them.
+    """
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        parts = transform(batch) if transform else {part: batch}
-        table.commit(int(epoch), parts)
+        if split is None:
+            table.commit(int(epoch), {part: batch})
+            return
+        rows = batch.persist()
+        try:
+            table.commit(int(epoch), split(rows))
+        finally:
+            rows.unpersist()
 
     q = (df.writeStream.outputMode(mode).foreachBatch(sink)
            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -137,13 +144,10 @@ REJECT_SCHEMA = "file string, offset bigint, line string, reason string"
 def quarantine(spark: SparkSession, log_path: str, state_dir: str,
                max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse the log stream into committed clicks and rejects; returns both outputs."""
-    stream = log_stream(spark, log_path, max_files_per_trigger)
+    fields = with_fields(log_stream(spark, log_path, max_files_per_trigger))
     table = BatchTable(spark, f"{state_dir}/table")
 
-    def split(batch: DataFrame) -> dict[str, DataFrame]:
-        clicks, rejects = split_clicks(batch)
-        return {"clicks": clicks, "rejects": rejects}
-
-    run_available(stream, table, "clicks", f"{state_dir}/checkpoint", mode="append", transform=split)
+    run_available(fields, table, "clicks", f"{state_dir}/checkpoint", mode="append",
+                  split=lambda rows: {"clicks": typed_clicks(rows), "rejects": rejected_lines(rows)})
     return (table.read_part("clicks", CLICK_SCHEMA).drop("_batch"),
             table.read_part("rejects", REJECT_SCHEMA).drop("_batch"))
