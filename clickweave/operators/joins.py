@@ -1,27 +1,15 @@
-"""Join helpers: size-checked broadcasts and IPv4 range membership."""
+"""IPv4 range membership as an equi-join."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.net import ipv4_to_long
 
-# Largest lookup side (rows) shipped to every task; larger sides are shuffled
-# and adaptive execution splits skewed partitions.
-BROADCAST_ROW_LIMIT = 2_000_000
 IP_BUCKET_BITS = 16
 
 
-def join_lookup(big: DataFrame, small: DataFrame, on: Sequence[str] | Column, how: str = "inner",
-                limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a lookup table, broadcasting it only if its row count is within ``limit``."""
-    side = F.broadcast(small) if small.count() <= limit else small
-    return big.join(side, on, how)
-
-
 def valid_ip_ranges(ranges: DataFrame, company: str = "company", first: str = "first_ip",
                     last: str = "last_ip") -> DataFrame:
     """Ranges with both ends valid dotted IPv4 as ``company, lo, hi`` (reversed ends swapped)."""
@@ -44,8 +32,7 @@ def merge_ranges(ranges: DataFrame, key: str = "company") -> DataFrame:
     return grouped.groupBy(key, "_g").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).drop("_g")
 
 
-def ip_range_members(rows: DataFrame, ranges: DataFrame, ip: str = "ip", key: str = "company",
-                     limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def ip_range_members(rows: DataFrame, ranges: DataFrame, ip: str = "ip", key: str = "company") -> DataFrame:
     """Rows whose ``ip`` lies in a range of a key, once per key.
 
     Ranges are merged per key, then split into /16 buckets so the range
@@ -59,7 +46,6 @@ def ip_range_members(rows: DataFrame, ranges: DataFrame, ip: str = "ip", key: st
     addr = ipv4_to_long(F.col(ip))
     keyed = rows.withColumn("_ip", addr).where(F.col("_ip").isNotNull()) \
                 .withColumn("_bucket", F.floor(F.col("_ip") / shift))
-    side = F.broadcast(buckets) if buckets.count() <= limit else buckets
-    joined = keyed.join(side, (keyed["_bucket"] == side["_bucket"])
+    joined = keyed.join(buckets, (keyed["_bucket"] == buckets["_bucket"])
                         & F.col("_ip").between(F.col("lo"), F.col("hi")))
     return joined.drop("_bucket", "_ip", "lo", "hi")

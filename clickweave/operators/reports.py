@@ -1,7 +1,8 @@
 """Report operators over typed clicks: company pages, visitors, app logins.
 
 Lookups (company pages, app endpoints) are small hand-kept tables; they
-are cleaned, de-duplicated and joined with a size-checked broadcast.
+are cleaned, de-duplicated and joined on a key; Spark broadcasts them by
+their size.
 """
 
 from __future__ import annotations
@@ -10,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.urls import page_key, trim_ascii, url_host, url_path
-from clickweave.operators.joins import join_lookup
 
 
 def clean_company_pages(pages: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def clean_company_pages(pages: DataFrame) -> DataFrame:
 def company_visits(clicks: DataFrame, pages: DataFrame) -> DataFrame:
     """Clicks on listed-company pages, once per distinct (company, site) owning the page."""
     keyed = clicks.where(F.col("url").isNotNull()).withColumn("page_key", page_key("url"))
-    return join_lookup(keyed, clean_company_pages(pages), ["page_key"])
+    return keyed.join(clean_company_pages(pages), "page_key")
 
 
 def page_report(visits: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def app_logins(clicks: DataFrame, endpoints: DataFrame) -> DataFrame:
     keyed = (clicks.withColumn("login_host", url_host("url"))
                    .withColumn("_path", url_path("url"))
                    .where(F.col("login_host").isNotNull()))
-    joined = join_lookup(keyed, eps, ["login_host"])
+    joined = keyed.join(eps, "login_host")
     hit = F.exists("prefixes", lambda p: F.col("_path").startswith(p))
     return joined.where(hit).drop("prefixes", "_path")
 
