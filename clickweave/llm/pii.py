@@ -23,22 +23,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickweave.llm.names import GIVEN_NAMES, NOT_FAMILY, OPENERS, TITLES, TITLES_AMONG_NOUNS, TWO_FAMILIES, WORDS_TOO
 from clickweave.sources.tables import read_table
 
 KEY_SETTING = "spark.clickweave.surrogateKey"
 _ROUNDS = 6
 
-#: Common given names by script and gender; both what is found and what replaces it.
-GIVEN_NAMES = {
-    ("latin", "f"): "Anna Maria Laura Sarah Emma Julia Sofia Marie Elena Claire Lucia Emily Hannah Camille Carmen "
-                    "Susan Karen Linda Patricia Jennifer".split(),
-    ("latin", "m"): "John James Robert Michael David Thomas Daniel Paul Peter Pierre Carlos Miguel Javier Hans Klaus "
-                    "Stefan Jean Antonio William Richard".split(),
-    ("cyrillic", "f"): "Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана Екатерина Юлия".split(),
-    ("cyrillic", "m"): "Иван Сергей Алексей Дмитрий Андрей Михаил Николай Владимир Павел Виктор".split(),
-    ("greek", "f"): "Μαρία Ελένη Κατερίνα Βασιλική Σοφία Αγγελική".split(),
-    ("greek", "m"): "Γιώργος Δημήτρης Κώστας Γιάννης Νίκος Παναγιώτης".split(),
-}
 _GIVEN = {name: kind for kind, names in GIVEN_NAMES.items() for name in names}
 #: Endings of surnames that tell the bearer's gender; they stay.
 _GENDERED = re.compile("(?:ова|ева|ёва|ина|ская|ов|ев|ёв|ин|ский)$")
@@ -49,8 +39,12 @@ _PLAIN = ("0123456789", "abcdefghijklmnopqrstuvwxyz")
 _SOUNDS = ("aeiou", "bcdfghjklmnpqrstvwxz", "áéíóúàèìòùâêîôûäëïöü", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
            "αεηιουω", "βγδζθκλμνξπρστφχψ", "άέήίόύώ")
 
-_PERSON = re.compile(r"\b([A-Z][a-z]+|[А-ЯЁ][а-яё]+|[Α-ΩΆΈΉΊΌΎΏ][α-ωά-ώ]+)"
-                     r" ([A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]+|[А-ЯЁ][а-яё]+|[Α-ΩΆΈΉΊΌΎΏ][α-ωά-ώ]+)\b")
+_UPPER, _LOWER = "A-ZÀ-ÖØ-ÞŁŚŻŽŠČŘĐİŞΑ-ΩΆΈΉΊΌΎΏА-ЯЁ", "a-zß-öø-ÿāăąćčďđēęěğīıłńňōőřśşšťūůűźżžα-ωά-ώа-яё"
+#: A capitalised word such as ``Anna``, ``McDonald``, ``O'Brien`` or ``Schmidt-Weber``.
+_NAME = re.compile(rf"(?<!\w)[{_UPPER}](?:['’][{_UPPER}])?[{_LOWER}]+(?:-?[{_UPPER}][{_LOWER}]+)*(?!\w)")
+_TITLE = re.compile(rf"(?<!\w)(?:(?P<nouns>{'|'.join(TITLES_AMONG_NOUNS)})|{'|'.join(TITLES)}|M(?=\.))\.?[ \xa0]")
+#: What may stand between the names of one person: initials and particles.
+_BETWEEN = re.compile(rf"[ \xa0](?:[{_UPPER}]\.?[ \xa0])*(?:(?:(?:von|van)(?: de[mnr])?|de(?: l[ao]s?)?|du|del|della|di|da|dos|bin|ibn|ten|ter) |d['’]|al-)?")
 _ANY = re.compile("[0-9@]")
 _ENTITY = re.compile(
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,})"
@@ -152,11 +146,75 @@ MAKERS: dict[str, Callable[[str, bytes], str]] = {
     "email": _email, "token": lambda t, k: recode(t, _HEX, k), "ip": _ip, "phone": _phone, "card": _card}
 
 
+def _known(name: str) -> bool:
+    return name in _GIVEN or name.partition("-")[0] in _GIVEN
+
+
+def _people(text: str) -> tuple[set[str], set[str]]:
+    """Given names and family names of the people in a text."""
+    names = list(_NAME.finditer(text))
+    titled = {m.end(): not m["nouns"] for m in _TITLE.finditer(text)}
+    given, family = set(), set()
+
+    def follows(i: int) -> str | None:
+        """The name after the ``i``-th, if it belongs to the same person."""
+        if i + 1 < len(names) and _BETWEEN.fullmatch(text, names[i].end(), names[i + 1].start()):
+            return names[i + 1][0] if names[i + 1][0] not in NOT_FAMILY else None
+        return None
+
+    for i, m in enumerate(names):
+        name, title = m[0], titled.get(m.start())
+        if _known(name):
+            if name in OPENERS and title is None and not text[:m.start()][-2:-1].isalnum():
+                continue
+            after = follows(i)
+            if name not in WORDS_TOO or after or title is not None:
+                given.add(name)
+            if after and not _known(after):
+                family.add(after)
+                second = follows(i + 1) if name in TWO_FAMILIES else None
+                if second and not _known(second):
+                    family.add(second)
+        elif title is not None and name not in NOT_FAMILY and name not in TITLES:
+            family.add(name)
+            after = follows(i) if title else None
+            if after and not _known(after):
+                family.add(after)
+    return given, family
+
+
+def _replace_people(text: str, key: bytes, kinds: list[str]) -> str:
+    given, family = _people(text)
+    if not given and not family:
+        return text
+    last = -1
+
+    def surrogate(name: str) -> str | None:
+        if name in given:
+            return "-".join(_given(n, key) if n in _GIVEN else _family(n, key) for n in name.split("-"))
+        return _family(name, key) if name in family else None
+
+    def person(m: re.Match) -> str:
+        nonlocal last
+        new = surrogate(m[0])
+        if new is None and m[0].endswith("s"):  # a genitive without an apostrophe
+            new = surrogate(m[0][:-1])
+            new = new and new + "s"
+        if new is None:
+            return m[0]
+        if last < 0 or not _BETWEEN.fullmatch(text, last, m.start()):
+            kinds.append("person")
+        last = m.end()
+        return new
+    return _NAME.sub(person, text)
+
+
 def replace_entities(text: str, key: bytes) -> tuple[str, list[str]]:
     """The text with surrogates, and the kind of each entity replaced.
 
-    A person is known by a common given name before a family name; the family
-    name is then replaced wherever it stands alone, too.
+    A person is known by a common given name or a title.  Given and family
+    names are replaced wherever they stand, alone too; a given name that is also
+    a word only if the text has it next to a family name or a title.
     """
     kinds: list[str] = []
     if _ANY.search(text):
@@ -164,17 +222,7 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[str]]:
             kinds.append(m.lastgroup)
             return MAKERS[m.lastgroup](m[0], key)
         text = _ENTITY.sub(surrogate, text)
-    people = [m for m in _PERSON.findall(text) if m[0] in _GIVEN and m[1] not in _GIVEN]
-    if people:
-        family = {name: _family(name, key) for _, name in people}
-        word = "|".join(map(re.escape, sorted(family, key=len, reverse=True)))
-        given = "|".join({name for name, _ in people})
-
-        def person(m: re.Match) -> str:
-            kinds.append("person")
-            return (_given(m[1], key) + " " if m[1] else "") + family[m[2]]
-        text = re.sub(rf"\b(?:({given}) )?({word})\b", person, text)
-    return text, kinds
+    return _replace_people(text, key, kinds), kinds
 
 
 def with_surrogates(text: Column, key: bytes) -> Column:
