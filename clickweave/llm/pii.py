@@ -46,13 +46,20 @@ _TITLE = re.compile(rf"(?<!\w)(?:(?P<nouns>{'|'.join(TITLES_AMONG_NOUNS)})|{'|'.
 #: What may stand between the names of one person: initials and particles.
 _BETWEEN = re.compile(rf"[ \xa0](?:[{_UPPER}]\.?[ \xa0])*(?:(?:(?:von|van)(?: de[mnr])?|de(?: l[ao]s?)?|du|del|della|di|da|dos|bin|ibn|ten|ter) |d['’]|al-)?")
 _ANY = re.compile("[0-9@]")
+_IP = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)"
+#: No number ends inside a word or a dotted number, or takes the start of an address that follows it.
+_END, _GAP = r"(?!\w|\.\d)", rf"(?:\.|[ -](?!{_IP}))"
 _ENTITY = re.compile(
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,})"
     r"|(?P<token>(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z]))"
-    r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d))"
-    r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?\d{2,4}|\d{3}[ .-]\d{3})[ .-]\d{2,4}(?:[ .-]\d{2,4})?(?!\w)"
-    r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w))"
-    r"|(?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))", re.IGNORECASE)
+    rf"|(?P<ip>(?<![\d.]){_IP})"
+    rf"|(?P<phone>(?<![\w+])(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)[ .-]?\d{{2,4}}|\d{{3}}[ .-]\d{{3}}){_GAP}\d{{2,4}}(?:{_GAP}\d{{2,4}})?{_END}"
+    # Digits in pairs, as in 06 12 34 56 78, +33 (0)6 12 34 56 78, 0171 12 34 56 7 or 91 234 56 78.
+    rf"|(?<![\w+])\+\d{{1,3}}[ .-]?(?:\(0\)[ .-]?)?\d{{1,3}}(?:{_GAP}\d\d){{3,4}}(?:{_GAP}\d)?{_END}"
+    rf"|(?<![\w+.-])0[1-9]\d{{0,3}}(?:{_GAP}\d\d){{3,4}}(?:{_GAP}\d)?{_END}"
+    rf"|(?<![\w+.-])[6-9]\d{{1,2}}(?:{_GAP}\d{{2,3}})(?:{_GAP}\d\d){{2}}{_END}"
+    rf"|(?<![\w+])\+\d{{1,3}}(?:(?:{_GAP})?\d{{2,4}}){{2,5}}{_END})"
+    rf"|(?P<card>(?<![\w.-])\d(?:(?:[ -](?!{_IP}))?\d){{12,18}}(?![\w-]|\.\d))", re.IGNORECASE)
 
 
 def _shuffle(value: int, size: int, key: bytes, forward: bool) -> int:
@@ -109,7 +116,7 @@ def _card(text: str, key: bytes) -> str:
 
 
 def _phone(text: str, key: bytes) -> str:
-    country = re.match(r"\+\d{1,3}(?=\D)|", text)[0]
+    country = re.match(r"\+\d{1,3}(?=\D)(?:[ .-]?\(0\))?|0(?=\d)|", text)[0]  # with the 0 before national numbers
     return country + _put_digits(text[len(country):], recode(re.sub(r"\D", "", text[len(country):]), _DIGITS, key))
 
 
