@@ -45,10 +45,17 @@ def _letters(pattern: str) -> Column:
     return F.length(F.regexp_replace("text", pattern, ""))
 
 
+def _unspaced() -> Column:
+    """Whether most letters belong to scripts that put no spaces between words."""
+    scripts = "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan"))
+    return _letters(f"[^{scripts}]+") > 0.5 * _letters(r"[^\p{L}]+")
+
+
 #: Limits follow published heuristics for web text and leave room for lists, verse and tables.
 CONTENT_RULES = (
     QualityRule("symbols", lambda: F.col("n_symbols") > 0.1 * F.col("n_words")),
-    QualityRule("word_length", lambda: ~F.col("word_chars").between(2 * F.col("n_words"), 15 * F.col("n_words"))),
+    QualityRule("word_length", lambda: (F.col("word_chars") < 2 * F.col("n_words"))
+                | ((F.col("word_chars") > 15 * F.col("n_words")) & ~_unspaced())),
     QualityRule("duplicate_lines", lambda: F.col("n_dup_lines") > 0.3 * F.size(F.split("text", "\n"))),
     QualityRule("exclamations", lambda: F.length("text") - F.length(_without(F.col("text"), "!?")) > 0.5 * F.col("n_words")),
     QualityRule("capitals", lambda: _letters(r"[^\p{Lu}]+") > 0.6 * _letters(r"[^\p{L}]+")),
