@@ -10,10 +10,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Folders written by :func:`materialize` in each open :func:`temporary_tables` block.
+_open_blocks: list[list[str]] = []
 
 
 def build_session(app_name: str = "clickweave", master: str | None = None,
@@ -66,6 +70,26 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has written, wherever Spark stores it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete at the end of the block what :func:`materialize` wrote inside it.
+
+    Results that read those tables must be written before the block ends.
+    """
+    _open_blocks.append([])
+    try:
+        yield
+    finally:
+        for path in _open_blocks.pop():
+            delete_folder(spark, path)
+
+
 def materialize(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` once under the shared checkpoint folder and read it back.
 
@@ -74,5 +98,7 @@ def materialize(frame: DataFrame, name: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_path(spark, name)
+    if _open_blocks:
+        _open_blocks[-1].append(path)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
