@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickweave.llm.rows import ROW, matching_rows, with_places
 from clickweave.session import materialize
 from clickweave.sources.tables import read_table
 
@@ -175,11 +176,11 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
                       item_id_col: str = "item_id", item_text_col: str = "text", window_words: int = 10) -> DataFrame:
     """The rows of ``docs`` whose text holds no passage of an item; columns are those of ``docs``.
 
-    Rows that share an id go together; rows without an id go if any of them is hit.
+    Rows are told apart by their place in the table, so only the hit ones go, whatever their ids.
     """
-    hits = benchmark_hits(docs, items, id_col, text_col, item_id_col, item_text_col, window_words)
-    hit = materialize(hits.where("n_hit > 0").select(F.col("doc_id").alias("__hit")).distinct(), "contaminated")
-    return docs.join(hit, docs[id_col].eqNullSafe(F.col("__hit")), "left_anti")
+    rows = with_places(docs)
+    hits = benchmark_hits(rows.select(ROW, F.col(text_col).alias("text")), items, ROW, "text", item_id_col, item_text_col, window_words)
+    return matching_rows(rows, hits.where("n_hit > 0").select(F.col("doc_id").alias(ROW)), keep=False)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickweave.llm.rows import ROW, matching_rows, with_places
 from clickweave.operators.components import connected_components
 from clickweave.session import materialize
 from clickweave.sources.tables import read_table
@@ -216,17 +217,15 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                        shingle_words: int = 3, distance: int = 2) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group the one with the smallest id.
 
-    Of rows that repeat that id one stays.  Rows without an id cannot be
-    told apart and all stay.  Columns are those of ``docs``.
+    Rows are told apart by their place in the table.  Different texts that
+    share an id both stay, and rows without an id come after all others of
+    their group.  Columns are those of ``docs``.
     """
-    groups = near_duplicates(docs, id_col, text_col, shingle_words, distance)
-    no_id = F.col("doc_id").isNull()
-    chosen = materialize(
-        groups.where(no_id | (F.col("doc_id") == F.col("component_id"))).groupBy(F.col("doc_id").alias("__kept"))
-        .agg((~F.first(no_id) & (F.count(F.lit(1)) > 1)).alias("__repeated")), "kept")
-    same = docs[id_col].eqNullSafe(F.col("__kept"))
-    once = docs.join(chosen.where("not __repeated"), same, "left_semi")
-    return once.union(docs.join(chosen.where("__repeated"), same, "left_semi").dropDuplicates([id_col]))
+    rows = with_places(docs)
+    place = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(ROW).alias("row"))
+    groups = near_duplicates(rows.select(place.alias("place"), F.col(text_col).alias("text")), "place", "text", shingle_words, distance)
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id.row").alias(ROW))
+    return matching_rows(rows, kept, keep=True)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
