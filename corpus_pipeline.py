@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.llm import decontamination, pieces, pii, quality, simhash
-from clickweave.session import materialize
+from clickweave.session import delete_folder, scratch_path, temporary_tables
 from clickweave.sources.tables import read_table
 
 
@@ -51,8 +51,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the documents of ``data_dir``; what each keeps is written before the next reads it."""
-    docs = read_table(spark, data_dir, "documents")
+    """All stages over the documents of ``data_dir``; what each keeps is written before the next reads it.
+
+    Tables that no later stage reads are deleted on the way.  The last stage
+    is not run yet; its input stays in the checkpoint folder.
+    """
+    docs, previous = read_table(spark, data_dir, "documents"), None
     for name, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        path = scratch_path(spark, name.replace(" ", "-"))
+        with temporary_tables(spark):
+            stage(spark, docs, data_dir).write.parquet(path)
+        docs = spark.read.schema(docs.schema).parquet(path)
+        if previous:
+            delete_folder(spark, previous)
+        previous = path
     return STAGES[-1][1](spark, docs, data_dir)
