@@ -13,7 +13,8 @@ gathered once for each node and not once for each document.
 
 Leaves are numbered by ranges of the whole table, so a source may be of any
 size.  Near the root many climbers share a node; links are therefore stored once
-for every ``SLICE`` leaves below them.
+for every ``SLICE`` leaves below them.  Climbers and links grow with the table,
+so they are joined by a shuffle at every size.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ CLIMB = """
 WITH RECURSIVE climb AS (
   SELECT start, came, slice, level, first, digest, listed, subroot, siblings FROM {starts}
   UNION ALL
-  SELECT c.start, c.came, c.slice, n.parent_level, n.parent_first,
+  SELECT /*+ SHUFFLE_HASH(n) */ c.start, c.came, c.slice, n.parent_level, n.parent_first,
          unhex(sha2(lower(hex(concat(n.before, c.digest, n.after))), 256)), c.listed,
          CASE WHEN n.parent_level > {above} AND c.level < {above} THEN c.digest ELSE c.subroot END,
          CASE WHEN c.listed THEN concat(c.siblings, n.before, n.after) ELSE c.siblings END
@@ -189,7 +190,7 @@ def check_documents(docs: DataFrame, received: str = "text") -> DataFrame:
     own = F.when(F.col("level") == 0, F.lit(b"")).otherwise(F.concat(before, after))
     text = lambda digest: F.lower(F.hex(digest))
     folded = F.element_at(F.filter("ends", lambda e: e["came"] == F.get("came", F.col("at"))), 1)["digest"]
-    return (runs.join(arrived, F.col("first") == F.col("start"))
+    return (runs.join(arrived.hint("shuffle_hash"), F.col("first") == F.col("start"))
             .select("*", F.posexplode("children").alias("at", "child"))
             .select("child.doc_id", text("child.digest").alias("leaf"), text("subroot").alias("subroot"),
                     F.lit(root.digest.hex()).alias("root"), F.sha2(text(F.concat(own, "siblings")), 256).alias("proof_sha256"),
