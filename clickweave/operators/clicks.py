@@ -57,23 +57,34 @@ def parse_clicks(log: DataFrame) -> DataFrame:
     return typed_clicks(with_fields(log))
 
 
-def typed_clicks(fields: DataFrame) -> DataFrame:
-    """Clicks among the rows of :func:`with_fields` as typed columns.
+def _click_columns() -> list[Column]:
+    """Typed columns of :func:`with_fields` rows, but for file and offset."""
+    t = F.col("_t")
+    cols = {name: _dash_null(F.get(t, pos - 1)) for name, pos in LAYOUT.items() if name in TEXT_FIELDS}
+    return [*[cols[n].alias(n) for n in TEXT_FIELDS],
+            F.col("date"),
+            date_time(F.get(t, LAYOUT["day"] - 1), F.get(t, LAYOUT["clock"] - 1)).alias("event_ts"),
+            device_of(cols["agent"]).alias("device")]
+
+
+def typed_clicks(fields: DataFrame, *carried: Column) -> DataFrame:
+    """Clicks among the rows of :func:`with_fields` as typed columns, then the ``carried`` ones.
 
     ``-`` becomes NULL in text fields; ``event_ts`` is the day plus the
     ``HH:mm:ss`` field (NULL if that is invalid); ``device`` comes from
     the agent.  Nothing is decoded or lower-cased.
     """
-    parsed = fields.where(F.col("date").isNotNull())
-    t = F.col("_t")
-    cols = {name: _dash_null(F.get(t, pos - 1)) for name, pos in LAYOUT.items() if name in TEXT_FIELDS}
-    return parsed.select(
-        "file", "offset",
-        *[cols[n].alias(n) for n in TEXT_FIELDS],
-        "date",
-        date_time(F.get(t, LAYOUT["day"] - 1), F.get(t, LAYOUT["clock"] - 1)).alias("event_ts"),
-        device_of(cols["agent"]).alias("device"),
-    )
+    return fields.where(F.col("date").isNotNull()).select("file", "offset", *_click_columns(), *carried)
+
+
+def typed_lines(fields: DataFrame, *carried: str) -> DataFrame:
+    """Every row of :func:`with_fields`: typed columns of clicks, and the ``reason`` and ``line`` of all others.
+
+    One pass over the log thus serves the clicks and the rejects.
+    """
+    reason = reject_reason(F.col("line"), F.col("_t"), F.col("date"))
+    return (fields.select(*carried, *_click_columns(), reason.alias("reason"), "line")
+                  .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
 
 
 def rejected_lines(fields: DataFrame) -> DataFrame:

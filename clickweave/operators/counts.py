@@ -109,3 +109,33 @@ def day_over_day(daily: DataFrame, key: str, date: str = "date", value: str = "f
              .when(F.col(date) == F.date_add("_d", 1), F.col("_f")).otherwise(F.lit(0)))
     return out.select(key, date, freq.cast("bigint").alias("freq"), prev.cast("bigint").alias("prev_freq"),
                       (freq - prev).cast("bigint").alias("change"))
+
+
+#: Registers of stored sketches, as a power of two: estimates of distinct users are off by 0.6 % (one standard error).
+SKETCH_BITS = 15
+PERIODS = {"day": "DAY", "week": "WEEK", "month": "MONTH"}
+
+
+def traffic_cells(clicks: DataFrame) -> DataFrame:
+    """``date, host, device`` with ``hits`` and a mergeable sketch of the accounts as ``users``."""
+    return clicks.groupBy("date", F.lower("host").alias("host"), "device").agg(
+        F.count(F.lit(1)).alias("hits"), F.hll_sketch_agg("account", SKETCH_BITS).alias("users"))
+
+
+def traffic_by_period(cells: DataFrame) -> DataFrame:
+    """Hits and distinct users per day, week (from Monday) and month, for each host and device and for all (``*``).
+
+    ``cells`` may hold several rows for a date, host and device.  Rows without
+    a host count only where all hosts do.
+    """
+    starts = F.array(*(F.struct(F.lit(name).alias("period"), F.trunc("date", unit).alias("start")) if name != "day"
+                       else F.struct(F.lit(name).alias("period"), F.col("date").alias("start")) for name, unit in PERIODS.items()))
+    merged = cells.groupBy("date", "host", "device").agg(F.sum("hits").alias("hits"), F.hll_union_agg("users").alias("users"))
+    keyed = merged.select(F.inline(starts), "host", "device", "hits", "users")
+    always = [F.col("period"), F.col("start")]
+    host, device = F.col("host"), F.col("device")
+    totals = (keyed.groupingSets([[*always, host, device], [*always, host], [*always, device], always], *always, host, device)
+              .agg(F.grouping("host").alias("_hosts"), F.grouping("device").alias("_devices"), F.sum("hits").cast("bigint").alias("hits"),
+                   F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users")))
+    every = lambda name, flag: F.when(F.col(flag) == 1, "*").otherwise(F.col(name)).alias(name)
+    return totals.select("period", "start", every("host", "_hosts"), every("device", "_devices"), "hits", "users").where("host IS NOT NULL")

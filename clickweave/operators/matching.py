@@ -1,37 +1,111 @@
-"""Match log lines against a list of URLs that may occur anywhere in a line.
+"""Match log lines against a list of strings that may occur anywhere in a line.
 
-Every URL of the list starts with the list's common prefix.  Each place where
-that prefix occurs in a line gives one candidate per distinct URL length, and
-an equi-join keeps the candidates that are listed.  The plan is the same for
-lists of any size, runs without Python code, and leaves the choice of join to
-Spark.
+A line can only contain a listed string if it contains every piece of it.  Each
+string is therefore found by one piece of ``PIECE`` bytes, the rarest in the
+list (a shorter string is its own piece):
+
+1. Scan all lines for pieces.  Tasks share a table of fixed size that marks the
+   pieces of the list; lines without any are dropped on the spot.
+2. Join lines and strings on the piece, and keep pairs where the line really
+   contains the string.
+
+The cost does not depend on what the strings have in common or on their lengths.
 """
 
 from __future__ import annotations
 
-from os.path import commonprefix
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickweave.session import materialize
+
+PIECE = 8
+#: Bits of a slot in the table of pieces; pieces that share one only cost an extra comparison.
+SLOT_BITS = 22
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _pieces(data: np.ndarray, width: int) -> np.ndarray:
+    """The ``width`` bytes from each place on as one number, marked with the width if it is below ``PIECE``."""
+    value = np.concatenate([data, np.zeros(PIECE, np.uint8)]).astype(np.uint64)
+    for step in (1, 2, 4):
+        value = value[:-step] | (value[step:] << np.uint64(8 * step))
+    value = value[:len(data)]
+    return value if width == PIECE else (value & np.uint64((1 << 8 * width) - 1)) | np.uint64(width << 56)
+
+
+def _slots(pieces: np.ndarray) -> np.ndarray:
+    return ((pieces * _SPREAD) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def with_pieces(strings: DataFrame, column: str) -> DataFrame:
+    """``strings`` (no NULL or empty ones) with their ``_piece`` and its ``_width``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for text in batch.column(0).to_pylist():
+                width = min(PIECE, len(text))
+                found.append(_pieces(np.frombuffer(text, np.uint8), width)[:len(text) - width + 1].view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["text", "pieces"])
+
+    places = (strings.select(F.col(column).cast("binary").alias("text")).distinct()
+              .mapInArrow(run, "text binary, pieces array<bigint>").select("text", F.posexplode("pieces").alias("at", "_piece")))
+    often = places.groupBy("_piece").agg(F.count(F.lit(1)).alias("n"))
+    rarest = places.join(often, "_piece").groupBy("text").agg(F.min(F.struct("n", -F.col("at"), "_piece")).alias("best"))
+    return strings.join(rarest, F.col(column).cast("binary") == F.col("text")).select(
+        *strings.columns, F.col("best._piece").alias("_piece"), F.least(F.lit(PIECE), F.octet_length("text")).alias("_width"))
+
+
+def matching_strings(lines: DataFrame, strings: DataFrame, line: str = "line", string: str = "string") -> DataFrame:
+    """One row per row of ``lines`` and row of ``strings`` that it contains, with the columns of both.
+
+    Matching is case-sensitive and byte for byte.  A string repeated in one
+    line still yields a single row; NULL and empty strings match nothing.
+    """
+    sought = materialize(with_pieces(strings.where(F.length(string) > 0), string), "pieces")
+    listed = sought.select("_piece", "_width").distinct().collect()
+    widths = sorted({r._width for r in listed})
+    table = np.zeros(1 << SLOT_BITS, bool)
+    table[_slots(np.array([r._piece for r in listed], np.int64).view(np.uint64))] = True
+    marks = np.packbits(table)
+    columns = lines.columns
+    at = columns.index(line)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.unpackbits(marks).view(bool)
+        for batch in batches:
+            texts = batch.column(at).cast(pa.binary()).fill_null(b"")
+            ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+            data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
+            ends = ends - ends[0]
+            rows, found = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for width in widths:
+                pieces = _pieces(data, width)
+                hits = np.flatnonzero(table[_slots(pieces)])
+                row = np.searchsorted(ends, hits, "right") - 1
+                inside = hits + width <= ends[row + 1]
+                rows.append(row[inside])
+                found.append(pieces[hits[inside]].view(np.int64))
+            pairs = np.unique(np.stack([np.concatenate(rows), np.concatenate(found)]), axis=1)
+            kept = batch.take(pa.array(pairs[0]))
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(pairs[1])], [*columns, "_piece"])
+
+    schema = lines.select(*columns).schema.add("_piece", "long")
+    return (lines.mapInArrow(run, schema).join(sought.drop("_width"), "_piece")
+            .where(F.contains(F.col(line), F.col(string))).select(*columns, *strings.columns))
+
 
 def contained_urls(lines: DataFrame, urls: DataFrame, line: str = "line", url: str = "url") -> DataFrame:
     """One row per (input row, listed URL it contains), with the URL as ``url``.
 
-    ``urls`` must already be de-duplicated.  A URL repeated in one line
-    still yields a single row.
+    ``urls`` must already be de-duplicated.
     """
-    first, last, sizes = urls.agg(F.min(url), F.max(url), F.sort_array(F.collect_set(F.length(url)))).first()
-    if first is None:
-        return lines.where(F.lit(False)).withColumn(url, F.lit("").cast("string"))
-    prefix = commonprefix([first, last])
-    place = rf"(?s)(?=(\Q{prefix}\E.{{0,{sizes[-1] - len(prefix)}}}))"
-    lengths = F.array(*map(F.lit, sizes))
-    candidates = F.array_distinct(F.flatten(F.transform(
-        F.regexp_extract_all(F.col(line), F.lit(place), F.lit(1)),
-        lambda rest: F.transform(F.filter(lengths, lambda n: n <= F.length(rest)), lambda n: F.substr(rest, F.lit(1), n)))))
-    found = lines.select("*", F.explode(candidates).alias("_url"))
-    return found.join(urls.select(F.col(url).alias("_url")), "_url").select(*lines.columns, F.col("_url").alias(url))
+    return matching_strings(lines, urls.select(url), line, url)
 
 
 def match_url_list(df: DataFrame, urls: DataFrame, line: str = "line") -> DataFrame:
@@ -41,10 +115,22 @@ def match_url_list(df: DataFrame, urls: DataFrame, line: str = "line") -> DataFr
 
 def url_hit_counts(df: DataFrame, urls: DataFrame, line: str = "line") -> DataFrame:
     """Rows containing each listed URL as ``url, freq``; URLs without hits are absent."""
-    return contained_urls(df, urls, line).groupBy("url").agg(F.count(F.lit(1)).alias("freq"))
+    return contained_urls(df.select(line), urls, line).groupBy("url").agg(F.count(F.lit(1)).alias("freq"))
 
 
 def unvisited_urls(df: DataFrame, urls: DataFrame, line: str = "line") -> DataFrame:
     """Listed URLs that no row contains."""
     hit = contained_urls(df.select(line), urls, line).select("url").distinct()
     return urls.select("url").join(hit, "url", "left_anti")
+
+
+def keyword_mentions(df: DataFrame, keywords: DataFrame, line: str = "line") -> DataFrame:
+    """Rows mentioning each of many distinct keywords, raw or form-encoded, as ``keyword, mentions``.
+
+    A row counts once per keyword, in whichever form it mentions it.  Keywords
+    without a mention are absent.
+    """
+    forms = keywords.select("keyword", F.explode(F.array_distinct(F.array("keyword", F.url_encode("keyword")))).alias("form"))
+    found = matching_strings(df.select(line), forms, line, "form")
+    first = (F.col("form") == F.col("keyword")) | ~F.contains(F.col(line), F.col("keyword"))
+    return found.where(first).groupBy("keyword").agg(F.count(F.lit(1)).alias("mentions"))

@@ -10,7 +10,7 @@ from clickweave.operators.clicks import parse_clicks
 from clickweave.operators.models import (account_profiles, agent_table, classify_agents, device_model,
                                          forecast_terms, segment_accounts)
 from clickweave.plans.search import search_rows
-from clickweave.session import checkpoint_dir
+from clickweave.session import checkpoint_dir, materialize
 from clickweave.sources.tables import read_log
 
 
@@ -39,6 +39,6 @@ def term_volume_forecast(spark: SparkSession, data_dir: str, min_total: int = 20
     The last day is the latest date of a click that is not after its file's day, so a wrong future date does not move it.
     """
     seen = F.when(F.coalesce(F.col("date") <= path_day(F.col("file")), F.lit(True)), F.col("date"))
-    daily = (search_rows(spark, data_dir).groupBy("engine", "keyword", "date")
-             .agg(F.count(F.lit(1)).alias("freq"), F.max(seen).alias("seen")))
+    daily = materialize(search_rows(spark, data_dir).groupBy("engine", "keyword", "date")
+                        .agg(F.count(F.lit(1)).alias("freq"), F.max(seen).alias("seen")), "daily-terms")
     return forecast_terms(daily, ["engine", "keyword"], min_total=min_total, last_day=daily.agg(F.max("seen")).scalar())

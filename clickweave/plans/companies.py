@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickweave.functions.urls import page_key
 from clickweave.operators.clicks import parse_clicks
 from clickweave.operators.joins import ip_range_members, valid_ip_ranges
 from clickweave.plans.search import search_rows
-from clickweave.operators.reports import (app_logins, company_visits, first_seen, login_report,
+from clickweave.operators.reports import (app_logins, clean_company_pages, company_visits, first_seen, login_report,
                                           page_report, visitor_cohorts, visitor_report, visitors)
+from clickweave.session import materialize
 from clickweave.sources.tables import read_log, read_table
 
 
@@ -45,6 +47,29 @@ def stock_popularity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.withColumn("rank", F.dense_rank().over(w).cast("int")).select("date", "company", "freq", "rank")
 
 
+def visit_spikes(clicks: DataFrame, pages: DataFrame, days: int = 7, times: int = 3, above: int = 2) -> DataFrame:
+    """Days on which a company has more than ``times`` its usual visits, and more than ``above``.
+
+    ``usual`` is the mean over the ``days`` calendar days before; days without
+    visits count as 0.  Dates with less history in the log are left out.  Clicks
+    on other pages keep their dates in the same aggregate, so the log is read once.
+    """
+    keyed = clicks.select("date", page_key("url").alias("page_key"))
+    daily = materialize(keyed.join(clean_company_pages(pages), "page_key", "left").groupBy("company", "date")
+                        .agg(F.count(F.lit(1)).alias("freq")), "daily-visits")
+    first = daily.agg(F.min("date")).first()[0]
+    before = Window.partitionBy("company").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
+    visits = F.coalesce(F.sum("freq").over(before), F.lit(0))
+    return (daily.where("company IS NOT NULL").withColumn("_before", visits)
+            .where((F.datediff("date", F.lit(first)) >= days) & (F.col("freq") > above) & (F.col("freq") * days > F.col("_before") * times))
+            .select("company", "date", "freq", (F.col("_before") / days).alias("usual")))
+
+
+def company_visit_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a listed company's pages draw more than three times their usual visits."""
+    return visit_spikes(parse_clicks(read_log(spark, data_dir)), read_table(spark, data_dir, "company_pages"))
+
+
 def approx_daily_company_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct visitors per company and day (HyperLogLog++, 2.5% standard error)."""
     v = visitors(_visits(spark, data_dir))
@@ -56,12 +81,16 @@ def _ip_clicks(spark: SparkSession, data_dir: str, clicks: DataFrame) -> DataFra
     return ip_range_members(clicks, ranges)
 
 
+def keyword_report(searches: DataFrame) -> DataFrame:
+    """Searches per company, term and date as ``freq``."""
+    return (searches.groupBy("company", "keyword", "date").agg(F.count(F.lit(1)).alias("freq"))
+                    .select("company", "keyword", "freq", "date"))
+
+
 def company_ip_keyword_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily search terms searched from each listed company's IP ranges."""
     rows = search_rows(spark, data_dir)
-    members = _ip_clicks(spark, data_dir, rows)
-    return (members.groupBy("company", "keyword", "date").agg(F.count(F.lit(1)).alias("freq"))
-                   .select("company", "keyword", "freq", "date"))
+    return keyword_report(_ip_clicks(spark, data_dir, rows))
 
 
 def company_ip_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

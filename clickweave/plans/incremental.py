@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.dates import path_day
 from clickweave.operators.clicks import parse_clicks
-from clickweave.operators.counts import count_by, min_frequency
+from clickweave.operators.counts import count_by, min_frequency, traffic_by_period, traffic_cells
 from clickweave.operators.keywords import SEARCH_ENGINES, search_terms
 from clickweave.operators.reports import company_visits, first_seen
 from clickweave.session import scratch_path
 from clickweave.sources.batches import BatchTable
+from clickweave.sources.click_store import RETRY, ClickStore
 from clickweave.sources.sinks import write_partitioned
 from clickweave.sources.tables import read_log, read_table, table_path
 from clickweave.sources.text import clean_url_list
@@ -30,6 +31,7 @@ from clickweave.streaming import jobs as streams
 TERM_SCHEMA = "engine string, date date, keyword string, freq bigint"
 SEEN_SCHEMA = "cookie string, company string, site string, first_date date"
 REPORT_SCHEMA = "keyword string, freq bigint, engine string, device string, date date"
+TRAFFIC_SCHEMA = "date date, host string, device string, hits bigint, users binary"
 FILES_SCHEMA = "file string"
 
 
@@ -132,6 +134,26 @@ def daily_report_partition_overwrite(spark: SparkSession, data_dir: str) -> Data
     return spark.read.schema(REPORT_SCHEMA).parquet(out).select("keyword", "freq", "engine", "device", "date")
 
 
+def site_traffic_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and distinct users per site, device and day, week or month, from figures stored run by run."""
+    earlier, later = delivery_halves(read_log(spark, data_dir))
+    table = BatchTable(spark, scratch_path(spark, "site-traffic"))
+    for batch in (later, earlier, later):
+        _absorb(table, batch, traffic_cells)
+    return traffic_by_period(table.read_part("data", TRAFFIC_SCHEMA))
+
+
+def deduplicated_click_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks without re-delivered copies, from a store whose retry files came before most first files."""
+    log = read_log(spark, data_dir)
+    earlier, later = delivery_halves(log)
+    store = ClickStore(spark, scratch_path(spark, "click-store"))
+    for batch in (log.where(F.col("file").endswith(RETRY)), later, earlier, later):
+        store.add(batch)
+    store.fold()
+    return store.read()
+
+
 def streaming_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term counts per engine and date from the log read as a stream."""
     return streams.term_counts(spark, table_path(data_dir, "gdpi_log"), scratch_path(spark, "stream-terms"))

@@ -17,6 +17,9 @@ from clickweave.operators.counts import count_by, day_over_day, min_frequency, t
 from clickweave.operators.keywords import (SEARCH_ENGINES, SiteRule, extract_search_terms,
                                           mentions_rule_host, search_terms)
 from clickweave.operators.ordering import sort_by_count
+from clickweave.operators.spelling import merge_misspellings, misspellings
+from clickweave.session import materialize, scratch_path
+from clickweave.sources.sinks import write_tsv
 from clickweave.sources.tables import read_log
 
 # Shopping sites of the e-commerce report; Tmall form-encodes terms in GBK,
@@ -198,3 +201,11 @@ def approx_term_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return agg.select("engine", F.posexplode("vals").alias("pos", "value")).select(
         "engine", F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("pos") + 1).alias("q"),
         F.col("value").cast("bigint").alias("value"))
+
+
+def misspelt_terms_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search counts with misspellings added to the terms that were meant; the list of misspellings is written as text."""
+    counts = materialize(count_by(search_rows(spark, data_dir), ["keyword"]), "term-counts")
+    links = misspellings(counts)
+    write_tsv(links, scratch_path(spark, "misspelt-terms"), ["keyword", "meant"])
+    return merge_misspellings(counts, links)

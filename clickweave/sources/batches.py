@@ -5,7 +5,8 @@ and then a commit marker under ``_commits/<id>``.  Readers only see
 batches that have a marker, so a run that stops half-way leaves nothing
 visible and can simply be repeated: re-writing a batch id overwrites its
 uncommitted files.  Rows of all committed batches are merged on read
-(sum, min or latest per key).
+(sum, min or latest per key).  A batch can also take the place of earlier
+ones: its marker names them, and from then on nobody reads them.
 
 This is append-and-merge storage in plain Parquet, so it runs on any
 file system Spark can write, without extra table-format libraries.
@@ -32,27 +33,37 @@ class BatchTable:
     def _batch_dir(self, batch: int, part: str) -> str:
         return f"{self.path}/batches/b={batch:012d}/{part}"
 
-    def committed(self) -> list[int]:
-        """Ids of committed batches, ascending (a small driver-side list)."""
+    def _markers(self) -> list[tuple[int, list[int]]]:
+        """Each committed batch with those it replaces (a small driver-side list)."""
         try:
-            marks = self.spark.read.option("recursiveFileLookup", "true").schema("batch bigint") \
+            marks = self.spark.read.option("recursiveFileLookup", "true").schema("batch bigint, replaces array<bigint>") \
                 .json(f"{self.path}/_commits")
-            rows = marks.distinct().collect()
+            rows = marks.where("batch IS NOT NULL").collect()
         except AnalysisException as exc:
             if exc.getCondition() != "PATH_NOT_FOUND":
                 raise
             return []
-        return sorted(r["batch"] for r in rows if r["batch"] is not None)
+        return [(r["batch"], r["replaces"] or []) for r in rows]
+
+    def committed(self) -> list[int]:
+        """Ids of the committed batches that count, ascending."""
+        marks = self._markers()
+        return sorted({batch for batch, _ in marks} - {old for _, replaced in marks for old in replaced})
 
     def next_batch(self) -> int:
-        ids = self.committed()
-        return (ids[-1] + 1) if ids else 0
+        return max((batch for batch, _ in self._markers()), default=-1) + 1
+
+    def write_part(self, batch: int, part: str, df: DataFrame) -> DataFrame:
+        """Write a part of a batch that is not committed yet, and read it back."""
+        path = self._batch_dir(batch, part)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
-    def commit(self, batch: int, parts: dict[str, DataFrame]) -> None:
-        """Write every part of ``batch``, then its commit marker."""
+    def commit(self, batch: int, parts: dict[str, DataFrame], replaces: Sequence[int] = ()) -> None:
+        """Write every part of ``batch``, then its commit marker; from then on ``replaces`` are no longer read."""
         for name, df in parts.items():
             df.write.mode("overwrite").parquet(self._batch_dir(batch, name))
-        marker = self.spark.createDataFrame([(batch,)], "batch bigint")
+        marker = self.spark.createDataFrame([(batch, list(replaces))], "batch bigint, replaces array<bigint>")
         marker.coalesce(1).write.mode("overwrite").json(f"{self.path}/_commits/{batch:012d}")
 
     def read_part(self, part: str, schema: str, batches: Sequence[int] | None = None) -> DataFrame:

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -20,14 +25,54 @@ def read_log(spark: SparkSession, data_dir: str, name: str = "gdpi_log") -> Data
     return read_table(spark, data_dir, name).select("file", "offset", "line")
 
 
+def read_split_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw text files as ``file, split, place, size, line``, in one pass without a shuffle.
+
+    Spark reads a large file in splits, and a task sees only its own.
+    ``split`` is where a line's split begins in the file, ``place`` counts the
+    bytes from the split's first line on, and ``size`` is that of the line
+    with its line end.  :func:`split_starts` tells where each first line is.
+    """
+    raw = spark.read.option("recursiveFileLookup", "true").text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+        (F.octet_length("value") + 1).cast("bigint").alias("size"), F.col("value").alias("line"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, reached = None, 0
+        for batch in batches:
+            if not len(batch):
+                continue
+            files, splits = pc.dictionary_encode(batch.column(0)), batch.column(1).to_numpy()
+            codes, sizes = files.indices.to_numpy(), batch.column(2).to_numpy()
+            fresh = np.r_[True, (codes[1:] != codes[:-1]) | (splits[1:] != splits[:-1])]
+            before = np.cumsum(sizes) - sizes
+            starts = np.flatnonzero(fresh)
+            base = before[starts]
+            if (batch.column(0)[0].as_py(), splits[0]) == last:
+                base[0] -= reached
+            places = before - np.repeat(base, np.diff(np.r_[starts, len(sizes)]))
+            last, reached = (batch.column(0)[-1].as_py(), splits[-1]), int(places[-1] + sizes[-1])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(places), batch.column(2), batch.column(3)],
+                                             ["file", "split", "place", "size", "line"])
+
+    return raw.mapInArrow(run, "file string, split bigint, place bigint, size bigint, line string")
+
+
+def split_starts(lines: DataFrame) -> DataFrame:
+    """Byte offset ``start`` of the first line of each ``file`` and ``split``, from the sizes of all lines."""
+    before = F.sum("bytes").over(Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1))
+    return (lines.groupBy("file", "split").agg(F.sum("size").alias("bytes"))
+            .select("file", "split", F.coalesce(before, F.lit(0)).cast("bigint").alias("start")))
+
+
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw log text files (a file, folder or glob) as ``file, offset, line``.
 
-    Each line of each file becomes one row; ``file`` is the file's path.
-    Spark's text source does not expose byte offsets, so ``offset`` is
-    NULL here; the Parquet log table carries them.
+    Each line of each file becomes one row; ``file`` is the file's path and
+    ``offset`` the byte where the line begins, also in files that Spark splits.
+    The sizes of lines are read once more for that.  Jobs that need few
+    offsets can join :func:`split_starts` with the lines they keep.
     """
-    return (spark.read.text(path, lineSep="\n")
-            .select(F.col("_metadata.file_path").alias("file"),
-                    F.lit(None).cast("bigint").alias("offset"),
-                    F.col("value").alias("line")))
+    lines = read_split_lines(spark, path)
+    return lines.join(split_starts(lines), ["file", "split"]).select(
+        "file", (F.col("start") + F.col("place")).alias("offset"), "line")
