@@ -79,6 +79,10 @@ Mason Christian Austin Jordan Madison Florence Victoria Charlotte Virginia Sofia
 Santiago Salvador Mercedes Dolores Pilar Esperanza Consuelo Rosa Valentin Jesús Ernst Kai Jun Wei Pascal Kelly Tracy Lea Milan Theo Norman
 Stanley Lawrence Russell Logan Tyler Louis Guadalupe Concepción Encarnación Ute Ida Ava Elif Rob Nick Tim Claude Roman Роман Пётр""".split())
 
+#: After a name that is also a word or a place, these make it a place.
+PLACES = frozenset("""River Square Street Avenue Road Lane Park Garden Gardens Lake Valley County City Town Beach Bay Island Islands Bridge Hall
+House University College School Hospital Airport Station Museum Church Hills Mountain Mountains Springs Falls Harbor Harbour""".split())
+
 #: Given names that open questions, too; at the start of a sentence they count only after a title.
 OPENERS = frozenset(["Will"])
 

@@ -1,7 +1,7 @@
 """Replace personal data by surrogates of the same kind and format.
 
-E-mail addresses, phone and card numbers, IP addresses, access tokens and
-person names are found in each text and replaced.  A surrogate is a keyed
+E-mail addresses, phone, card, bank account and social security numbers, IP
+addresses, access tokens and person names are found in each text and replaced.  A surrogate is a keyed
 permutation of the original within its format: as many letters and digits in
 the same places, a valid check digit where there was one, a public address for
 a public address, a given name of the same gender and script.
@@ -17,13 +17,14 @@ import re
 import secrets
 from collections.abc import Callable
 from hashlib import blake2b
+from ipaddress import AddressValueError, IPv6Address
 from math import isqrt
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.llm.names import GIVEN_NAMES, NOT_FAMILY, OPENERS, TITLES, TITLES_AMONG_NOUNS, TWO_FAMILIES, WORDS_TOO
+from clickweave.llm.names import GIVEN_NAMES, NOT_FAMILY, OPENERS, PLACES, TITLES, TITLES_AMONG_NOUNS, TWO_FAMILIES, WORDS_TOO
 from clickweave.sources.tables import read_table
 
 KEY_SETTING = "spark.clickweave.surrogateKey"
@@ -52,14 +53,20 @@ _END, _GAP = r"(?!\w|\.\d)", rf"(?:\.|[ -](?!{_IP}))"
 _ENTITY = re.compile(
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,})"
     r"|(?P<token>(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z]))"
+    # Keys of usual services, and signed web tokens of three parts.
+    r"|(?P<secret>(?-i:(?<![0-9A-Za-z])(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[opsu]_[0-9A-Za-z]{36}|AIza[\w-]{35}|xox[abprs]-[0-9A-Za-z-]{10,}"
+    r"|sk-[\w-]{20,}|eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,})(?![0-9A-Za-z])))"
+    r"|(?P<account>(?-i:(?<![0-9A-Za-z])[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])))"
+    r"|(?P<ip6>(?<![\w:.])[0-9a-f]{1,4}(?::{1,2}[0-9a-f]{1,4}){2,7}(?:::)?(?![\w:]|\.\d))"
+    r"|(?P<ssn>(?<![\w.-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-]|\.\d))"
     rf"|(?P<ip>(?<![\d.]){_IP})"
-    rf"|(?P<phone>(?<![\w+])(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)[ .-]?\d{{2,4}}|\d{{3}}[ .-]\d{{3}}){_GAP}\d{{2,4}}(?:{_GAP}\d{{2,4}})?{_END}"
+    rf"|(?P<phone>(?<![\w+])(?:(?:\+\d{{1,3}}[ .-]?)?\(\d{{2,4}}\)[ .-]?\d{{2,4}}|(?:\+\d{{1,3}}[ .-]?\d|[2-9])\d\d[ .-]\d{{3}}){_GAP}\d{{2,4}}(?:{_GAP}\d{{2,4}})?{_END}"
     # Digits in pairs, as in 06 12 34 56 78, +33 (0)6 12 34 56 78, 0171 12 34 56 7 or 91 234 56 78.
     rf"|(?<![\w+])\+\d{{1,3}}[ .-]?(?:\(0\)[ .-]?)?\d{{1,3}}(?:{_GAP}\d\d){{3,4}}(?:{_GAP}\d)?{_END}"
     rf"|(?<![\w+.-])0[1-9]\d{{0,3}}(?:{_GAP}\d\d){{3,4}}(?:{_GAP}\d)?{_END}"
     rf"|(?<![\w+.-])[6-9]\d{{1,2}}(?:{_GAP}\d{{2,3}})(?:{_GAP}\d\d){{2}}{_END}"
     rf"|(?<![\w+])\+\d{{1,3}}(?:(?:{_GAP})?\d{{2,4}}){{2,5}}{_END})"
-    rf"|(?P<card>(?<![\w.-])\d(?:(?:[ -](?!{_IP}))?\d){{12,18}}(?![\w-]|\.\d))", re.IGNORECASE)
+    r"|(?P<card>(?<![\w.-])(?:\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-]|\.\d))", re.IGNORECASE)
 
 
 def _shuffle(value: int, size: int, key: bytes, forward: bool) -> int:
@@ -99,6 +106,10 @@ def recode(text: str, classes: tuple[str, ...], key: bytes) -> str:
     return "".join(out)
 
 
+#: First digits of the card networks.
+_CARD_START = re.compile("4|5[0-9]|6|3[04-9]|2[2-7]")
+
+
 def _luhn(digits: str) -> int:
     """The digit that makes the Luhn sum of ``digits`` and it a multiple of ten."""
     return -sum(sum(divmod(int(d) * (2 - i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10
@@ -109,8 +120,11 @@ def _put_digits(text: str, digits: str) -> str:
     return "".join(next(rest) if c.isdigit() else c for c in text)
 
 
-def _card(text: str, key: bytes) -> str:
+def _card(text: str, key: bytes) -> str | None:
     digits = re.sub(r"\D", "", text)
+    # Without gaps, only the check digit tells a card from any other long number.
+    if not _CARD_START.match(digits) or (digits == text and _luhn(digits[:-1]) != int(digits[-1])):
+        return None
     body = digits[0] + recode(digits[1:-1], _DIGITS, key)  # the first digit names the network
     return _put_digits(text, body + str((_luhn(body) + int(digits[-1]) - _luhn(digits[:-1])) % 10))
 
@@ -132,6 +146,30 @@ def _ip(text: str, key: bytes) -> str:
             return ".".join(map(str, ip.to_bytes(4, "big")))
 
 
+def _ip6(text: str, key: bytes) -> str | None:
+    try:
+        ip = IPv6Address(text)
+    except AddressValueError:
+        return None
+    rest = (1 << 112) - 1  # the first group tells what kind of address it is
+    return str(IPv6Address(int(ip) & ~rest | permute(int(ip) & rest, rest + 1, key))) if re.search(r"\d", text) else None
+
+
+def _account(text: str, key: bytes) -> str | None:
+    """An international account number with check digits of its own; NULL if the original's are wrong."""
+    plain = text.replace(" ", "")
+    check = lambda body: 98 - int("".join(str(int(c, 36)) for c in f"{body}{plain[:2]}00")) % 97
+    if check(plain[4:]) != int(plain[2:4]):
+        return None
+    body = recode(plain[4:], _PLAIN, key)
+    rest = iter(f"{plain[:2]}{check(body):02d}{body}")
+    return "".join(c if c == " " else next(rest) for c in text)
+
+
+def _secret(text: str, key: bytes) -> str:
+    return text[:4] + recode(text[4:], _PLAIN, key)
+
+
 def _email(text: str, key: bytes) -> str:
     name, _, host = text.rpartition("@")
     site, _, top = host.rpartition(".")
@@ -149,8 +187,14 @@ def _family(name: str, key: bytes) -> str:
     return recode(name[:stem], _SOUNDS, key) + name[stem:]
 
 
-MAKERS: dict[str, Callable[[str, bytes], str]] = {
-    "email": _email, "token": lambda t, k: recode(t, _HEX, k), "ip": _ip, "phone": _phone, "card": _card}
+#: Surrogates by kind; None if the text is not of that kind after all.
+MAKERS: dict[str, Callable[[str, bytes], str | None]] = {
+    "email": _email, "token": lambda t, k: recode(t, _HEX, k), "secret": _secret, "account": _account, "ip": _ip, "ip6": _ip6,
+    "ssn": lambda t, k: recode(t, _DIGITS, k), "phone": _phone, "card": _card}
+
+
+#: What stands before a word inside a sentence; any word may begin with a capital after something else.
+_INSIDE = re.compile(r"[\w,;][ \xa0]\(?$")
 
 
 def _known(name: str) -> bool:
@@ -175,7 +219,9 @@ def _people(text: str) -> tuple[set[str], set[str]]:
             if name in OPENERS and title is None and not text[:m.start()][-2:-1].isalnum():
                 continue
             after = follows(i)
-            if name not in WORDS_TOO or after or title is not None:
+            if name in WORDS_TOO and after in PLACES:
+                continue
+            if after or title is not None or (name not in WORDS_TOO and _INSIDE.search(text, max(0, m.start() - 3), m.start())):
                 given.add(name)
             if after and not _known(after):
                 family.add(after)
@@ -220,14 +266,19 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[str]]:
     """The text with surrogates, and the kind of each entity replaced.
 
     A person is known by a common given name or a title.  Given and family
-    names are replaced wherever they stand, alone too; a given name that is also
-    a word only if the text has it next to a family name or a title.
+    names are replaced wherever they stand, alone too.  A given name that the text
+    has only alone counts if it stands inside a sentence and is not also a word.
+    Long numbers, and bank accounts, count only if their check digits are right.
     """
     kinds: list[str] = []
     if _ANY.search(text):
         def surrogate(m: re.Match) -> str:
-            kinds.append(m.lastgroup)
-            return MAKERS[m.lastgroup](m[0], key)
+            kind = next(k for k in MAKERS if m[k])
+            new = MAKERS[kind](m[0], key)
+            if new is None:
+                return m[0]
+            kinds.append(kind)
+            return new
         text = _ENTITY.sub(surrogate, text)
     return _replace_people(text, key, kinds), kinds
 
