@@ -1,18 +1,19 @@
-"""Find passages that repeat across documents, with a sparse suffix array.
+"""Find passages that repeat across documents, from a sparse set of suffixes.
 
 A suffix array would sort every document from every word on.  Here only the
 suffixes at content-selected places are kept: those where the hash of the next
 few words is the lowest in a window (minimisers).  A passage that two documents
 share holds the same such place in both, so
 
-1. equal beginnings of kept suffixes stand next to each other in suffix order;
-   each suffix is compared with an end of its run that lies in another document,
+1. kept suffixes are grouped by a hash of their first words, and each is
+   compared with the first or the last of its group, whichever is another document,
 2. matches that go on from one place to the next in the same pair of
    documents are joined,
 3. each match is extended word by word to the left and right.
 
-Runs are found with partial aggregates, so a passage in a third of all
-documents is one row per document and never a list in one task.
+If the other document holds a shorter copy of a passage, a match ends where that
+copy does, although a third document may share more.  A beginning that very
+many documents share is joined in one task, with one short row for each of them.
 """
 
 from __future__ import annotations
