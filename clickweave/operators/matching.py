@@ -1,8 +1,12 @@
 """Match log lines against a list of strings that may occur anywhere in a line.
 
-A line can only contain a listed string if it contains every piece of it.  Each
-string is therefore found by one piece of ``PIECE`` bytes, the rarest in the
-list (a shorter string is its own piece):
+A list of URLs has few beginnings.  Each place where one of them occurs in a line
+gives one candidate per distinct URL length, and an equi-join keeps the
+candidates that are listed.  This runs without Python code.
+
+A list of any other strings is found by pieces.  A line can only contain a
+listed string if it contains every piece of it, so each string is sought by one
+piece of ``PIECE`` bytes, the rarest in the list (a shorter string is its own piece):
 
 1. Scan all lines for pieces.  Tasks share a table of fixed size that marks the
    pieces of the list; lines without any are dropped on the spot.
@@ -15,12 +19,14 @@ The cost does not depend on what the strings have in common or on their lengths.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickweave.functions.urls import literal_pattern
 from clickweave.session import materialize
 
 PIECE = 8
@@ -103,9 +109,24 @@ def matching_strings(lines: DataFrame, strings: DataFrame, line: str = "line", s
 def contained_urls(lines: DataFrame, urls: DataFrame, line: str = "line", url: str = "url") -> DataFrame:
     """One row per (input row, listed URL it contains), with the URL as ``url``.
 
-    ``urls`` must already be de-duplicated.
+    ``urls`` must already be de-duplicated.  A URL repeated in one line
+    still yields a single row.  URLs that share their first ``PIECE``
+    characters are sought by all that they have in common, so a URL that
+    looks like no other adds only its own places.
     """
-    return matching_strings(lines, urls.select(url), line, url)
+    families = urls.where(F.length(url) > 0).groupBy(F.left(url, F.lit(PIECE))).agg(
+        F.min(url).alias("first"), F.max(url).alias("last"), F.collect_set(F.length(url)).alias("sizes")).collect()
+    if not families:
+        return lines.where(F.lit(False)).withColumn(url, F.lit("").cast("string"))
+    starts = "|".join(literal_pattern(p) for p in sorted({commonprefix([f["first"], f["last"]]) for f in families}, reverse=True))
+    sizes = sorted({n for f in families for n in f["sizes"]})
+    place = rf"(?s)(?=((?={starts}).{{1,{sizes[-1]}}}))"
+    lengths = F.array(*map(F.lit, sizes))
+    candidates = F.array_distinct(F.flatten(F.transform(
+        F.regexp_extract_all(F.col(line), F.lit(place), F.lit(1)),
+        lambda rest: F.transform(F.filter(lengths, lambda n: n <= F.length(rest)), lambda n: F.substr(rest, F.lit(1), n)))))
+    found = lines.select("*", F.explode(candidates).alias("_url"))
+    return found.join(urls.select(F.col(url).alias("_url")), "_url").select(*lines.columns, F.col("_url").alias(url))
 
 
 def match_url_list(df: DataFrame, urls: DataFrame, line: str = "line") -> DataFrame:

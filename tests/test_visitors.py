@@ -102,6 +102,13 @@ def test_strings_are_found_wherever_they_are(spark):
     assert sorted((r.n, r.string) for r in got) == sorted((n, s) for n, line in enumerate(lines) if line for s in strings if s in line)
 
 
+def test_urls_without_a_common_beginning(spark):
+    urls = ["http://q.example/a", "http://q.example/ab", "other.example/x", "a", "http://w.example/"]
+    lines = ["to http://q.example/ab and other.example/x", "http://q.example/", "a a a", "http://w.example/http://q.example/a", "", None]
+    got = matching.contained_urls(spark.createDataFrame(list(enumerate(lines)), "n int, line string"), spark.createDataFrame([(u,) for u in urls], "url string"))
+    assert sorted((r.n, r.url) for r in got.collect()) == sorted((n, u) for n, line in enumerate(lines) if line for u in urls if u in line)
+
+
 def test_many_keywords_count_lines_once(spark):
     lines = ["a b and a+b", "a+b", "a b", "none", "%E8%8C%B6", "茶 %E8%8C%B6"]
     got = matching.keyword_mentions(spark.createDataFrame([(x,) for x in lines], "line string"),
