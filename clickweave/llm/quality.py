@@ -63,17 +63,20 @@ CONTENT_RULES = (
 )
 
 
-def text_counts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``doc_id, text`` and the counts that rules build on, one row per row of ``docs``.
-
-    ``n_words``; ``word_chars`` (characters in words); ``n_symbols`` (of
-    ``#*$%&|<>``); ``n_dup_lines`` (lines with a word that equal an earlier
-    one); ``n_repeat_words`` (words inside runs of five words that occur twice
-    or more in the text, the first occurrence included).
-    """
-    text = F.coalesce(F.col(text_col), F.lit(""))
+def _plain_counts(texts: DataFrame) -> DataFrame:
+    """``texts`` (``doc_id, text``) with its ``words`` and all counts but that of repeated words."""
     spaced = reduce(lambda t, c: F.replace(t, F.lit(c), F.lit(" ")), _SPACES, F.col("text"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
+    long = lambda value, name: value.cast("bigint").alias(name)
+    return (texts.select("doc_id", "text", once(F.array_remove(F.split(spaced, " "), "")).alias("words"))
+            .select("doc_id", "text", "words", long(F.size("words"), "n_words"),
+                    long(F.length(_without(F.col("text"), " " + _SPACES)), "word_chars"),
+                    long(F.length("text") - F.length(_without(F.col("text"), _SYMBOLS)), "n_symbols"),
+                    long(F.size(lines) - F.size(F.array_distinct(lines)), "n_dup_lines")))
+
+
+def _with_repeats(counted: DataFrame) -> DataFrame:
+    """``counted`` with ``n_repeat_words`` in place of ``words``."""
     word = lambda i: F.get(F.col("words"), i)
     # Hashes of all runs, then for texts that repeat any, the runs in order of hash and place.
     runs = F.transform(F.slice("words", 1, F.greatest(F.size("words") - (WINDOW - 1), F.lit(0))),
@@ -87,39 +90,61 @@ def text_counts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     covered = F.aggregate(
         repeated, F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
         lambda seen, at: F.struct((seen["n"] + at + WINDOW - F.greatest(at, seen["end"])).alias("n"), (at + WINDOW).alias("end")))
-    long = lambda value, name: value.cast("bigint").alias(name)
-    return (docs.select(F.col(id_col).alias("doc_id"), once(text).alias("text"))
-            .select("doc_id", "text", once(F.array_remove(F.split(spaced, " "), "")).alias("words"))
-            .select("doc_id", "text", "words", once(runs).alias("runs"))
-            .select("doc_id", "text", F.size("words").alias("size"), once(by_hash).alias("by_hash"))
-            .select("doc_id", "text", long(F.col("size"), "n_words"),
-                    long(F.length(_without(F.col("text"), " " + _SPACES)), "word_chars"),
-                    long(F.length("text") - F.length(_without(F.col("text"), _SYMBOLS)), "n_symbols"),
-                    long(F.size(lines) - F.size(F.array_distinct(lines)), "n_dup_lines"),
-                    once(long(F.coalesce(covered["n"], F.lit(0)), "n_repeat_words")).alias("n_repeat_words")))
+    kept = [c for c in counted.columns if c != "words"]
+    return (counted.select(*kept, once(runs).alias("runs"))
+            .select(*kept, once(by_hash).alias("by_hash"))
+            .select(*kept, once(F.coalesce(covered["n"], F.lit(0)).cast("bigint")).alias("n_repeat_words")))
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).alias("doc_id"), once(F.coalesce(F.col(text_col), F.lit(""))).alias("text"))
+
+
+def text_counts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id, text`` and the counts that rules build on, one row per row of ``docs``.
+
+    ``n_words``; ``word_chars`` (characters in words); ``n_symbols`` (of
+    ``#*$%&|<>``); ``n_dup_lines`` (lines with a word that equal an earlier
+    one); ``n_repeat_words`` (words inside runs of five words that occur twice
+    or more in the text, the first occurrence included).
+    """
+    return _with_repeats(_plain_counts(_texts(docs, id_col, text_col)))
+
+
+#: Base rules: too short, or over a fifth of the words repeat.
+FEW_WORDS = QualityRule("few_words", lambda: F.col("n_words") < 10)
+REPEATED_WORDS = QualityRule("repeated_words", lambda: 100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
 
 def base_failed() -> Column:
-    """Too short, or over a fifth of the words repeat."""
-    return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    """Whether a text fails one of the base rules."""
+    return FEW_WORDS.rejects() | REPEATED_WORDS.rejects()
+
+
+def _passes(rules: list[QualityRule]) -> Column:
+    """Whether no rule rejects a text; those after the first that does are not looked at."""
+    return reduce(lambda cascade, rule: cascade.when(rule.rejects(), False), rules, F.when(F.lit(False), False)).otherwise(True)
 
 
-def order_rules(counted: DataFrame, rules: tuple[QualityRule, ...], sample_rows: int = 1000) -> list[QualityRule]:
-    """The rules by rejections per cost on a sample of texts with their counts, highest first."""
-    texts = counted.drop("doc_id")
+def order_rules(texts: DataFrame, rules: tuple[QualityRule, ...], sample_rows: int = 1000) -> list[QualityRule]:
+    """The rules by rejections per cost on a sample of ``texts`` (``doc_id, text``), highest first.
+
+    The cost of :data:`REPEATED_WORDS` includes that of counting them.
+    """
+    bodies = texts.select(F.lit(0).alias("doc_id"), "text")
     # take() looks at as few partitions as it needs, unlike a limit that is written.
-    sample = materialize(counted.sparkSession.createDataFrame(texts.take(sample_rows), texts.schema), "quality-sample")
+    sample = materialize(_plain_counts(texts.sparkSession.createDataFrame(bodies.take(sample_rows), bodies.schema)), "quality-sample")
 
-    def run(condition: Column) -> tuple[float, int]:
+    def run(counted: DataFrame, condition: Column) -> tuple[float, int]:
         began = time.perf_counter()
-        hits = sample.select(F.count_if(condition)).first()[0]
+        hits = counted.select(F.count_if(condition)).first()[0]
         return time.perf_counter() - began, hits
 
-    run(F.length("text") < 0)
-    idle = run(F.length("text") < 0)[0]
+    run(sample, F.length("text") < 0)
+    idle = run(sample, F.length("text") < 0)[0]
     worth = {}
     for rule in rules:
-        seconds, rejected = run(rule.rejects())
+        seconds, rejected = run(_with_repeats(sample) if rule is REPEATED_WORDS else sample, rule.rejects())
         worth[rule.name] = rejected / max(seconds - idle, 1e-3)
     return sorted(rules, key=lambda r: -worth[r.name])
 
@@ -133,22 +158,23 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     are judged each; other columns are ignored.
     """
     counted = text_counts(docs, id_col, text_col)
-    cascade = F.when(base_failed(), False)
-    for rule in order_rules(counted, rules):
-        cascade = cascade.when(rule.rejects(), False)
+    cascade = [QualityRule("base", base_failed), *order_rules(_texts(docs, id_col, text_col), rules)]
     return counted.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                          base_failed().alias("base_failed"), cascade.otherwise(True).alias("kept"))
+                          base_failed().alias("base_failed"), _passes(cascade).alias("kept"))
 
 
 def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               rules: tuple[QualityRule, ...] = CONTENT_RULES) -> DataFrame:
-    """The rows of ``docs`` that :func:`judge_quality` keeps, with their own columns."""
-    counted = text_counts(docs.select(F.struct(*docs.columns).alias("row")).select("row", F.col("row")[text_col].alias("body")),
-                          "row", "body")
-    cascade = F.when(base_failed(), False)
-    for rule in order_rules(counted, rules):
-        cascade = cascade.when(rule.rejects(), False)
-    return counted.where(cascade.otherwise(True)).select("doc_id.*")
+    """The rows of ``docs`` that :func:`judge_quality` keeps, with their own columns.
+
+    Repeated words, the dearest count, are looked for only in texts that the
+    rules ordered before that one let pass.
+    """
+    texts = _texts(docs.select(F.struct(*docs.columns).alias("row")).select("row", F.col("row")[text_col].alias("body")), "row", "body")
+    ordered = order_rules(texts, (FEW_WORDS, REPEATED_WORDS, *rules))
+    turn = ordered.index(REPEATED_WORDS)
+    return (_with_repeats(_plain_counts(texts).where(_passes(ordered[:turn])))
+            .where(_passes(ordered[turn:])).select("doc_id.*"))
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
