@@ -16,6 +16,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,14 +127,28 @@ def _passes(rules: list[QualityRule]) -> Column:
     return reduce(lambda cascade, rule: cascade.when(rule.rejects(), False), rules, F.when(F.lit(False), False)).otherwise(True)
 
 
-def order_rules(texts: DataFrame, rules: tuple[QualityRule, ...], sample_rows: int = 1000) -> list[QualityRule]:
-    """The rules by rejections per cost on a sample of ``texts`` (``doc_id, text``), highest first.
+def sample_texts(docs: DataFrame, text_col: str, rows: int, files: int = 100) -> DataFrame:
+    """About ``rows`` texts from all over ``docs``, as ``doc_id`` (always 0) and ``text``.
 
-    The cost of :data:`REPEATED_WORDS` includes that of counting them.
+    Of a table with more files than ``files``, about that many are read, chosen by a hash of their names.
     """
-    bodies = texts.select(F.lit(0).alias("doc_id"), "text")
-    # take() looks at as few partitions as it needs, unlike a limit that is written.
-    sample = materialize(_plain_counts(texts.sparkSession.createDataFrame(bodies.take(sample_rows), bodies.schema)), "quality-sample")
+    stored = len(docs.inputFiles())
+    if stored > files:
+        try:
+            docs = docs.where(F.pmod(F.xxhash64("_metadata.file_path"), F.lit(stored)) < files)
+        except AnalysisException:
+            pass  # made from tables, but not one itself: all of it is read
+    bodies = docs.select(F.lit(0).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    return bodies.sample(min(1.0, rows / max(bodies.count(), 1)), seed=1)
+
+
+def order_rules(docs: DataFrame, text_col: str, rules: tuple[QualityRule, ...], sample_rows: int = 1000) -> list[QualityRule]:
+    """The rules by rejections per cost on a sample of ``docs``, highest first.
+
+    The cost of :data:`REPEATED_WORDS` includes that of counting them.  The
+    sample is written in one piece, so that times are those of one task.
+    """
+    sample = materialize(_plain_counts(sample_texts(docs, text_col, sample_rows).repartition(1)), "quality-sample")
 
     def run(counted: DataFrame, condition: Column) -> tuple[float, int]:
         began = time.perf_counter()
@@ -158,7 +173,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     are judged each; other columns are ignored.
     """
     counted = text_counts(docs, id_col, text_col)
-    cascade = [QualityRule("base", base_failed), *order_rules(_texts(docs, id_col, text_col), rules)]
+    cascade = [QualityRule("base", base_failed), *order_rules(docs, text_col, rules)]
     return counted.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                           base_failed().alias("base_failed"), _passes(cascade).alias("kept"))
 
@@ -171,7 +186,7 @@ def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rules ordered before that one let pass.
     """
     texts = _texts(docs.select(F.struct(*docs.columns).alias("row")).select("row", F.col("row")[text_col].alias("body")), "row", "body")
-    ordered = order_rules(texts, (FEW_WORDS, REPEATED_WORDS, *rules))
+    ordered = order_rules(docs, text_col, (FEW_WORDS, REPEATED_WORDS, *rules))
     turn = ordered.index(REPEATED_WORDS)
     return (_with_repeats(_plain_counts(texts).where(_passes(ordered[:turn])))
             .where(_passes(ordered[turn:])).select("doc_id.*"))
