@@ -7,9 +7,10 @@ window's words, so it is enough to look where the rarest one occurs:
 1. Count words over all documents (by hash slot, so that the counts have a
    fixed size) and order each window's words by rarity.  For exact
    containment the prefix that a match must share is one word, the rarest.
-2. Scan the documents for prefix words.  At each place, the word's position
-   and the text's length tell which windows can fit; the words around it are
-   kept for the check.
+2. Scan the documents for prefix words that have a window's second-rarest word
+   at the right distance, so that windows of common words leave few places, too.
+   There, the word's position and the text's length tell which windows can
+   fit; the words around it are kept for the check.
 3. Join places and windows on the prefix word and compare all words.
 
 What tasks share are tables of ``SLOTS`` slots, whatever the size of the
@@ -49,6 +50,11 @@ def slots_of(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, words), np.int64, len(words)) & (SLOTS - 1)
 
 
+def pair_slots(word: np.ndarray, other: np.ndarray, distance: np.ndarray) -> np.ndarray:
+    """One slot for the slots of two words and the distance from the first to the second."""
+    return (word * 0x9E3779B1 + other * 0x85EBCA77 + distance * 0xC2B2AE3D) & (SLOTS - 1)
+
+
 def _utf8(column: str) -> Column:
     return F.col(column).cast("binary").alias(column)
 
@@ -86,7 +92,10 @@ def word_counts(docs: DataFrame, text_col: str, used: np.ndarray) -> np.ndarray:
 
 
 def item_windows(items: DataFrame, counts: np.ndarray, id_col: str, text_col: str, window_words: int) -> DataFrame:
-    """``item_id, prefix, before, size, passage``: each window, its rarest word and the words before that one."""
+    """``item_id, prefix, pair, before, size, passage``: each window with its rarest word.
+
+    ``before`` counts the words before that one; ``pair`` is its :func:`pair_slots` with the second-rarest word.
+    """
     ids = items.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,22 +103,38 @@ def item_windows(items: DataFrame, counts: np.ndarray, id_col: str, text_col: st
             rows = []
             for item, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words = words_of(text)
-                often = counts[slots_of(words)]
+                slots = slots_of(words)
+                often = counts[slots]
                 size = min(window_words, len(words))
                 for s in range(len(words) - size + 1) if words else ():
-                    before = int(np.argmin(often[s:s + size]))
-                    rows.append((item, words[s + before], before, size, b" ".join(words[s:s + size])))
-            columns = list(zip(*rows)) or [[]] * 5
+                    rarest = np.argsort(often[s:s + size], kind="stable")
+                    before, second = int(rarest[0]), int(rarest[min(1, size - 1)])
+                    pair = int(pair_slots(slots[s + before], slots[s + second], second - before))
+                    rows.append((item, words[s + before], pair, before, size, b" ".join(words[s:s + size])))
+            columns = list(zip(*rows)) or [[]] * 6
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, [batch.schema.types[0], pa.binary(), pa.int32(), pa.int32(), pa.binary()])],
-                ["item_id", "prefix", "before", "size", "passage"])
+                [pa.array(c, t) for c, t in zip(columns, [batch.schema.types[0], pa.binary(), *[pa.int32()] * 3, pa.binary()])],
+                ["item_id", "prefix", "pair", "before", "size", "passage"])
 
     return items.select(F.col(id_col).alias("item_id"), _utf8(text_col)).mapInArrow(
-        run, f"item_id {ids}, prefix binary, before int, size int, passage binary").distinct()
+        run, f"item_id {ids}, prefix binary, pair int, before int, size int, passage binary").distinct()
+
+
+def _places_with_pair(slots: np.ndarray, prefixes: np.ndarray, pairs: np.ndarray, reach: int) -> list[int]:
+    """Positions of prefix words with a fitting second word at most ``reach`` words away."""
+    at, distance = np.flatnonzero(prefixes[slots]), np.arange(-reach, reach + 1)
+    kept = []
+    for first in range(0, len(at), 1 << 16):  # in blocks, for very long texts
+        part = at[first:first + (1 << 16), None]
+        other = part + distance
+        inside = (other >= 0) & (other < len(slots))
+        fits = pairs[pair_slots(slots[part], slots[np.where(inside, other, 0)], distance)] & inside
+        kept += part[fits.any(axis=1), 0].tolist()
+    return kept
 
 
-def _places(docs: DataFrame, prefixes: np.ndarray, id_col: str, text_col: str, reach: int) -> DataFrame:
-    """``row_id, doc_id, n_words, places``: where each document has prefix words, with the words around."""
+def _places(docs: DataFrame, prefixes: np.ndarray, pairs: np.ndarray, id_col: str, text_col: str, reach: int) -> DataFrame:
+    """``row_id, doc_id, n_words, places``: where a window can stand in each document, with the words around."""
     ids = docs.schema[id_col].dataType.simpleString()
     place = pa.struct([("word", pa.binary()), ("position", pa.int32()), ("first", pa.int32()), ("around", pa.list_(pa.binary()))])
 
@@ -118,7 +143,7 @@ def _places(docs: DataFrame, prefixes: np.ndarray, id_col: str, text_col: str, r
             sizes, found = [], []
             for text in batch.column(2).to_pylist():
                 words = words_of(text)
-                at = np.flatnonzero(prefixes[slots_of(words)]).tolist()
+                at = _places_with_pair(slots_of(words), prefixes, pairs, reach)
                 sizes.append(len(words))
                 found.append([{"word": words[p], "position": p, "first": max(0, p - reach),
                                "around": words[max(0, p - reach):p + reach + 1]} for p in at])
@@ -145,17 +170,17 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", te
     windows = materialize(
         item_windows(items, word_counts(docs, text_col, _slots_used(items, item_text_col)),
                      item_id_col, item_text_col, window_words), "windows")
-    prefixes = np.zeros(SLOTS, bool)
-    slot = F.crc32("prefix").bitwiseAND(SLOTS - 1).alias("slot")
-    prefixes[[r.slot for r in windows.select(slot).distinct().collect()]] = True
+    prefixes, pairs = np.zeros(SLOTS, bool), np.zeros(SLOTS, bool)
+    for marks, slot in ((prefixes, F.crc32("prefix").bitwiseAND(SLOTS - 1)), (pairs, F.col("pair"))):
+        marks[[r.slot for r in windows.select(slot.alias("slot")).distinct().collect()]] = True
 
-    scanned = materialize(_places(docs, prefixes, id_col, text_col, window_words - 1), "places")
+    scanned = materialize(_places(docs, prefixes, pairs, id_col, text_col, window_words - 1), "places")
     start = F.col("position") - F.col("before")
     fits = (start >= 0) & (start + F.col("size") <= F.col("n_words"))
     same = F.array_join(F.slice(F.transform("around", lambda w: w.cast("string")), start - F.col("first") + 1,
                                 F.col("size")), " ") == F.col("passage").cast("string")
     found = (scanned.select("row_id", "n_words", F.inline("places"))
-             .join(windows, (F.col("word") == F.col("prefix")) & fits & same)
+             .join(windows.drop("pair"), (F.col("word") == F.col("prefix")) & fits & same)
              .groupBy("row_id", start.alias("start"), (start + F.col("size")).alias("end"))
              .agg(F.collect_set(F.col("item_id").cast("string")).alias("ids")))
     earlier = Window.partitionBy("row_id").orderBy("start", "end")
