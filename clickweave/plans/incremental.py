@@ -21,14 +21,16 @@ from clickweave.operators.counts import count_by, min_frequency, traffic_by_peri
 from clickweave.operators.keywords import SEARCH_ENGINES, search_terms
 from clickweave.operators.reports import company_visits, first_seen
 from clickweave.session import scratch_path
-from clickweave.sources.batches import BatchTable
+from clickweave.sources.batches import MANY_BATCHES, BatchTable
 from clickweave.sources.click_store import RETRY, ClickStore
 from clickweave.sources.sinks import write_partitioned
 from clickweave.sources.tables import read_log, read_table, table_path
 from clickweave.sources.text import clean_url_list
 from clickweave.streaming import jobs as streams
 
+TERM_KEYS = ["engine", "date", "keyword"]
 TERM_SCHEMA = "engine string, date date, keyword string, freq bigint"
+SEEN_KEYS = ["cookie", "company", "site"]
 SEEN_SCHEMA = "cookie string, company string, site string, first_date date"
 REPORT_SCHEMA = "keyword string, freq bigint, engine string, device string, date date"
 TRAFFIC_SCHEMA = "date date, host string, device string, hits bigint, users binary"
@@ -52,26 +54,28 @@ def _absorb(table: BatchTable, batch: DataFrame, summarise: Callable[[DataFrame]
     if files.isEmpty():
         return False
     rows = summarise(parse_clicks(_of_files(batch, files, "left_semi")))
-    table.commit(ids[-1] + 1 if ids else 0, {"data": rows, "files": files})
+    table.commit(table.next_batch(), {"data": rows, "files": files})
     return True
 
 
 def absorb_term_counts(table: BatchTable, batch: DataFrame) -> bool:
-    """Add search-term counts of new files in ``batch``."""
-    return _absorb(table, batch, lambda clicks: count_by(search_terms(clicks, SEARCH_ENGINES), ["engine", "date", "keyword"]))
+    """Add search-term counts of new files in ``batch``; many stored batches become one first."""
+    table.fold("data", TERM_SCHEMA, TERM_KEYS, "freq", "sum", {"files": FILES_SCHEMA}, MANY_BATCHES)
+    return _absorb(table, batch, lambda clicks: count_by(search_terms(clicks, SEARCH_ENGINES), TERM_KEYS))
 
 
 def read_term_counts(table: BatchTable) -> DataFrame:
-    return table.read_merged("data", TERM_SCHEMA, ["engine", "date", "keyword"], "freq", "sum")
+    return table.read_merged("data", TERM_SCHEMA, TERM_KEYS, "freq", "sum")
 
 
 def absorb_first_seen(table: BatchTable, batch: DataFrame, company_pages: DataFrame) -> bool:
-    """Merge first visit dates of new files into ``table`` (earlier date wins)."""
+    """Merge first visit dates of new files into ``table`` (earlier date wins); many stored batches become one first."""
+    table.fold("data", SEEN_SCHEMA, SEEN_KEYS, "first_date", "min", {"files": FILES_SCHEMA}, MANY_BATCHES)
     return _absorb(table, batch, lambda clicks: first_seen(company_visits(clicks, company_pages)))
 
 
 def read_first_seen(table: BatchTable) -> DataFrame:
-    return table.read_merged("data", SEEN_SCHEMA, ["cookie", "company", "site"], "first_date", "min")
+    return table.read_merged("data", SEEN_SCHEMA, SEEN_KEYS, "first_date", "min")
 
 
 def delivery_halves(log: DataFrame) -> tuple[DataFrame, DataFrame]:

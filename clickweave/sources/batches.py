@@ -14,13 +14,15 @@ file system Spark can write, without extra table-format libraries.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MERGES = ("sum", "min", "latest")
+#: Jobs that run for long fold their batches when there are this many.
+MANY_BATCHES = 50
 
 
 class BatchTable:
@@ -72,14 +74,15 @@ class BatchTable:
         paths = [self._batch_dir(b, part) for b in ids]
         if not paths:
             return self.spark.createDataFrame([], schema).withColumn("_batch", F.lit(None).cast("bigint"))
-        batch = F.regexp_extract(F.col("_metadata.file_path"), r"/b=([0-9]+)/", 1).cast("bigint")
+        batch = F.regexp_extract(F.col("_metadata.file_path"), r"/b=(-?[0-9]+)/", 1).cast("bigint")
         return self.spark.read.schema(schema).parquet(*paths).withColumn("_batch", batch)
 
-    def read_merged(self, part: str, schema: str, keys: Sequence[str], value: str, merge: str = "sum") -> DataFrame:
+    def read_merged(self, part: str, schema: str, keys: Sequence[str], value: str, merge: str = "sum",
+                    batches: Sequence[int] | None = None) -> DataFrame:
         """One row per key with ``value`` merged over committed batches."""
         if merge not in MERGES:
             raise ValueError(f"merge must be one of {MERGES}")
-        rows = self.read_part(part, schema)
+        rows = self.read_part(part, schema, batches)
         if merge == "sum":
             agg = F.sum(value).cast(rows.schema[value].dataType).alias(value)
         elif merge == "min":
@@ -87,3 +90,20 @@ class BatchTable:
         else:
             agg = F.max_by(value, "_batch").alias(value)
         return rows.groupBy(*keys).agg(agg)
+
+    def fold(self, part: str, schema: str, keys: Sequence[str], value: str, merge: str = "sum",
+             others: Mapping[str, str] | None = None, at_least: int = 2) -> bool:
+        """Put the committed batches into one if there are ``at_least`` so many, so that reads stay fast after many runs.
+
+        ``part`` is merged as in :meth:`read_merged`; ``others`` (names and
+        schemas) keep all their rows.  The new batch has a negative id: it
+        counts as the oldest one, and no later run or stream epoch takes its
+        place.  Returns whether batches were folded.
+        """
+        ids = self.committed()
+        if len(ids) < at_least:
+            return False
+        kept = {name: self.read_part(name, of, ids).drop("_batch") for name, of in (others or {}).items()}
+        oldest = min(0, *(batch for batch, _ in self._markers()))
+        self.commit(oldest - 1, {part: self.read_merged(part, schema, keys, value, merge, ids), **kept}, replaces=ids)
+        return True

@@ -26,7 +26,7 @@ from clickweave.operators.clicks import parse_clicks, rejected_lines, typed_clic
 from clickweave.operators.keywords import SEARCH_ENGINES, search_terms
 from clickweave.operators.matching import contained_urls
 from clickweave.operators.reports import app_logins, company_visits, visitors
-from clickweave.sources.batches import BatchTable
+from clickweave.sources.batches import MANY_BATCHES, BatchTable
 
 LOG_SCHEMA = "file string, offset bigint, line string"
 LATENESS = "4 days"
@@ -75,8 +75,10 @@ def with_seen_day(clicks: DataFrame) -> DataFrame:
 
 
 def read_counts(table: BatchTable, schema: str, keys: list[str], value: str) -> DataFrame:
-    """Latest count of each key and seen day, summed per key."""
-    latest = table.read_merged("data", f"{schema}, seen_day timestamp", [*keys, "seen_day"], value, "latest")
+    """Latest count of each key and seen day, summed per key; many stored epochs become one first."""
+    stored = ("data", f"{schema}, seen_day timestamp", [*keys, "seen_day"], value, "latest")
+    table.fold(*stored, at_least=MANY_BATCHES)
+    latest = table.read_merged(*stored)
     return latest.groupBy(*keys).agg(F.sum(value).alias(value))
 
 
@@ -133,7 +135,9 @@ def first_seen_visitors(spark: SparkSession, log_path: str, company_pages: DataF
     agg = v.groupBy("cookie", "company", "site").agg(F.min("date").alias("first_date"))
     table = BatchTable(spark, f"{state_dir}/table")
     run_available(agg, table, "data", f"{state_dir}/checkpoint")
-    return table.read_merged("data", SEEN_SCHEMA, ["cookie", "company", "site"], "first_date", "min")
+    stored = ("data", SEEN_SCHEMA, ["cookie", "company", "site"], "first_date", "min")
+    table.fold(*stored, at_least=MANY_BATCHES)
+    return table.read_merged(*stored)
 
 
 CLICK_SCHEMA = ("file string, offset bigint, account string, ip string, agent string, cookie string, "

@@ -1,5 +1,6 @@
 """Cross-job invariants on the sample tables."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickweave.operators.clicks import split_clicks
@@ -89,7 +90,9 @@ def test_pagerank_sums_to_one(spark, sf0001):
     assert abs(ranks.agg(F.sum("rank")).first()[0] - 1.0) < 1e-9
 
 
-def test_upserts_and_overwrites_equal_batch(spark, sf0001):
+@pytest.mark.parametrize("many", [1, 50])
+def test_upserts_and_overwrites_equal_batch(spark, sf0001, monkeypatch, many):
+    monkeypatch.setattr(incremental, "MANY_BATCHES", many)  # stored batches are folded before each run, or not
     rows = search.search_request_terms(spark, sf0001)
     batch = bag(rows.groupBy("engine", "date", "keyword").agg(F.count("*").alias("freq")).collect())
     assert bag(incremental.term_counts_upsert(spark, sf0001).collect()) == batch

@@ -60,6 +60,22 @@ def test_batch_table_ignores_uncommitted(spark, tmp_dir):
     assert {r.k: r.n for r in t.read_merged("data", "k string, n bigint", ["k"], "n").collect()} == {"a": 2}
 
 
+@pytest.mark.parametrize("merge, want", [("sum", {"a": 15, "b": 3}), ("min", {"a": 1, "b": 3}), ("latest", {"a": 8, "b": 3})])
+def test_folded_batches_read_as_before(spark, tmp_dir, merge, want):
+    t, stored = BatchTable(spark, os.path.join(tmp_dir, "t")), ("data", "k string, n bigint", ["k"], "n", merge)
+    read = lambda: {r.k: r.n for r in t.read_merged(*stored).collect()}
+    assert not t.fold(*stored)
+    for batch, rows in enumerate([[("a", 1)], [("a", 6), ("b", 3)], [("a", 8)]]):
+        frame = spark.createDataFrame(rows, "k string, n bigint")
+        t.commit(t.next_batch(), {"data": frame, "names": frame.select("k")})
+        if batch == 1:  # a later batch still counts as the latest
+            assert t.fold(*stored, others={"names": "k string"}) and t.committed() == [-1] and t.next_batch() == 2
+    assert read() == want and t.committed() == [-1, 2]
+    assert not t.fold(*stored, at_least=3) and t.fold(*stored, others={"names": "k string"})
+    assert read() == want and t.committed() == [-2]
+    assert sorted(r.k for r in t.read_part("names", "k string").collect()) == ["a", "a", "a", "b"]
+
+
 def _line(day, clock, query, file_day):
     # Made-up log lines for the test, in the delivered 16-field layout.
     return (" ".join(["ad1", "10.0.0.1", "UA", "uid=1", "-", clock, "GET", "200", "1", "text/html",
@@ -75,7 +91,9 @@ def _land(spark, folder, name, rows):
     pq.write_table(table, os.path.join(folder, name + ".parquet"))
 
 
-def test_stream_restart_neither_loses_nor_double_counts(spark, tmp_dir):
+@pytest.mark.parametrize("many", [2, 50])
+def test_stream_restart_neither_loses_nor_double_counts(spark, tmp_dir, monkeypatch, many):
+    monkeypatch.setattr(jobs, "MANY_BATCHES", many)  # epochs are folded between the runs, or not
     landing = os.path.join(tmp_dir, "landing")
     state = os.path.join(tmp_dir, "state")
     day1 = [_line("20240301", "10:00:00", "a", "20240301"), _line("20240301", "11:00:00", "b", "20240301")]
