@@ -8,7 +8,7 @@ from clickweave.operators.filters import filter_keyword
 from clickweave.operators.joins import ip_range_members, merge_ranges, valid_ip_ranges
 from clickweave.operators.links import build_stock_url_list, extract_links
 from clickweave.operators.matching import contained_urls, url_hit_counts
-from clickweave.operators.matrix import full_grid, multiply, power
+from clickweave.operators.matrix import full_grid, multiply, multiply_wide, power
 from clickweave.operators.ordering import sort_by_last_field
 from clickweave.sources.text import clean_url_list, parse_count_lines, parse_matrix_lines
 from tests.conftest import log_df
@@ -82,6 +82,22 @@ def test_matrix_product_matches_numpy(spark):
     assert all(abs(p5.get((i + 1, j + 1), 0.0) - want[i, j]) < 1e-9 for i in range(2) for j in range(2))
 
 
+def test_wide_matrix_product_shuffles_entries_not_products(spark):
+    rng = np.random.default_rng(1)
+    a, b = (np.where(rng.random(shape) < 0.4, rng.integers(-3, 4, shape), 0) for shape in ((300, 6), (6, 320)))
+    a[:, 5], b[5] = 0, 1  # an inner index that only B has
+    coo = lambda m: spark.createDataFrame([(int(i) + 1, int(j) + 1, float(m[i, j])) for i, j in np.argwhere(m)], "i bigint, j bigint, v double")
+    want = {(int(i) + 1, int(j) + 1): float((a @ b)[i, j]) for i, j in np.argwhere((a != 0).astype(int) @ (b != 0))}
+    assert 0.0 in want.values()
+    product = multiply_wide(coo(a), coo(b), block=128)
+    assert "Join" not in product._jdf.queryExecution().toString()
+    rows = product.collect()
+    assert len(rows) == len(want) and {(r.i, r.j): r.v for r in rows} == want
+    few = multiply_wide(coo(a), coo(b).where("j < 3"), block=1)  # more blocks than products are worth
+    assert {(r.i, r.j): r.v for r in few.collect()} == {k: v for k, v in want.items() if k[1] < 3}
+    assert multiply_wide(coo(a), coo(b).where("j < 0")).count() == 0
+
+
 def test_links_resolution(spark):
     # A made-up listing page with commented, scripted, relative and unquoted links.
     html = """<html><!-- <a href="/old">x</a> --><script>var a='<a href="/fake">';</script>
