@@ -10,6 +10,7 @@ from clickweave.operators.links import build_stock_url_list, extract_links
 from clickweave.operators.matching import contained_urls, url_hit_counts
 from clickweave.operators.matrix import full_grid, multiply, multiply_wide, power
 from clickweave.operators.ordering import sort_by_last_field
+from clickweave.plans import matrices
 from clickweave.sources.text import clean_url_list, parse_count_lines, parse_matrix_lines
 from tests.conftest import log_df
 
@@ -98,6 +99,14 @@ def test_wide_matrix_product_shuffles_entries_not_products(spark):
     assert multiply_wide(coo(a), coo(b).where("j < 0")).count() == 0
 
 
+def test_sparse_product_of_stored_lines_shuffles_no_products(spark, tmp_dir):
+    lines = [(f"matrix{m}-1", n, f"{n} {n % 2 + 1} 2" if m == "A" else f"{n % 2 + 1} {n} 3") for m in "AB" for n in range(1, 21)]
+    spark.createDataFrame(lines, "file string, offset bigint, line string").write.parquet(f"{tmp_dir}/matrix_lines.parquet")
+    product = matrices.sparse_matrix_product(spark, tmp_dir)
+    assert "Join" not in product._jdf.queryExecution().toString()
+    assert {(r.i, r.j, r.v) for r in product.collect()} == {(i, j, 6.0) for i in range(1, 21) for j in range(1, 21) if i % 2 == j % 2}
+
+
 def test_links_resolution(spark):
     # A made-up listing page with commented, scripted, relative and unquoted links.
     html = """<html><!-- <a href="/old">x</a> --><script>var a='<a href="/fake">';</script>
