@@ -8,8 +8,9 @@ A list of any other strings is found by pieces.  A line can only contain a
 listed string if it contains every piece of it, so each string is sought by one
 piece of ``PIECE`` bytes, the rarest in the list (a shorter string is its own piece):
 
-1. Scan all lines for pieces.  Tasks share a table of fixed size that marks the
-   pieces of the list; lines without any are dropped on the spot.
+1. Scan all lines for pieces.  Each task has the sorted list of pieces, and a table
+   that rules out most places before it looks there; lines without any piece are
+   dropped on the spot.
 2. Join lines and strings on the piece, and keep pairs where the line really
    contains the string.
 
@@ -30,22 +31,24 @@ from clickweave.functions.urls import literal_pattern
 from clickweave.session import materialize
 
 PIECE = 8
-#: Bits of a slot in the table of pieces; pieces that share one only cost an extra comparison.
+#: The table of pieces has at least so many slots, and at least this many for each piece.
 SLOT_BITS = 22
+SLOTS_EACH = 16
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _pieces(data: np.ndarray, width: int) -> np.ndarray:
-    """The ``width`` bytes from each place on as one number, marked with the width if it is below ``PIECE``."""
-    value = np.concatenate([data, np.zeros(PIECE, np.uint8)]).astype(np.uint64)
-    for step in (1, 2, 4):
-        value = value[:-step] | (value[step:] << np.uint64(8 * step))
-    value = value[:len(data)]
-    return value if width == PIECE else (value & np.uint64((1 << 8 * width) - 1)) | np.uint64(width << 56)
+def _eights(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on as one number (a view; zeros follow the end)."""
+    return np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(PIECE, np.uint8)]), strides=(1,))
 
 
-def _slots(pieces: np.ndarray) -> np.ndarray:
-    return ((pieces * _SPREAD) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+def _pieces(eights: np.ndarray, width: int) -> np.ndarray:
+    """The first ``width`` bytes of each number, marked with the width if it is below ``PIECE``."""
+    return eights if width == PIECE else (eights & np.uint64((1 << 8 * width) - 1)) | np.uint64(width << 56)
+
+
+def _slots(pieces: np.ndarray, bits: int) -> np.ndarray:
+    return ((pieces * _SPREAD) >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def with_pieces(strings: DataFrame, column: str) -> DataFrame:
@@ -56,7 +59,7 @@ def with_pieces(strings: DataFrame, column: str) -> DataFrame:
             found = []
             for text in batch.column(0).to_pylist():
                 width = min(PIECE, len(text))
-                found.append(_pieces(np.frombuffer(text, np.uint8), width)[:len(text) - width + 1].view(np.int64))
+                found.append(_pieces(_eights(np.frombuffer(text, np.uint8)), width)[:len(text) - width + 1].astype(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["text", "pieces"])
 
     places = (strings.select(F.col(column).cast("binary").alias("text")).distinct()
@@ -74,32 +77,37 @@ def matching_strings(lines: DataFrame, strings: DataFrame, line: str = "line", s
     line still yields a single row; NULL and empty strings match nothing.
     """
     sought = materialize(with_pieces(strings.where(F.length(string) > 0), string), "pieces")
-    listed = sought.select("_piece", "_width").distinct().collect()
-    widths = sorted({r._width for r in listed})
-    table = np.zeros(1 << SLOT_BITS, bool)
-    table[_slots(np.array([r._piece for r in listed], np.int64).view(np.uint64))] = True
-    marks = np.packbits(table)
+    listed = sought.select("_piece", "_width").distinct().toArrow()
+    widths = listed["_width"].unique().to_pylist()
+    listed = np.unique(listed["_piece"].to_numpy().astype(np.uint64))
+    bits = max(SLOT_BITS, (SLOTS_EACH * len(listed)).bit_length())
     columns = lines.columns
     at = columns.index(line)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.unpackbits(marks).view(bool)
+        table, begins = np.zeros(1 << bits, bool), np.zeros((256, 256), bool)
+        table[_slots(listed, bits)] = True
+        first, second = (listed & np.uint64(255)).astype(int), (listed >> np.uint64(8) & np.uint64(255)).astype(int)
+        begins[first, second] = True
+        begins[first[listed >> np.uint64(56) == 1]] = True  # a single byte, whatever follows
         for batch in batches:
             texts = batch.column(at).cast(pa.binary()).fill_null(b"")
             ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
             data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
             ends = ends - ends[0]
-            rows, found = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            eights = _eights(data)
+            places = np.flatnonzero(begins[data, np.append(data[1:], np.uint8(0))])
+            near, pairs = eights[places], [np.empty(0, np.int64)]
             for width in widths:
-                pieces = _pieces(data, width)
-                hits = np.flatnonzero(table[_slots(pieces)])
-                row = np.searchsorted(ends, hits, "right") - 1
-                inside = hits + width <= ends[row + 1]
-                rows.append(row[inside])
-                found.append(pieces[hits[inside]].view(np.int64))
-            pairs = np.unique(np.stack([np.concatenate(rows), np.concatenate(found)]), axis=1)
-            kept = batch.take(pa.array(pairs[0]))
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(pairs[1])], [*columns, "_piece"])
+                pieces = _pieces(near, width)
+                hits = np.flatnonzero(table[_slots(pieces, bits)])
+                which = np.minimum(np.searchsorted(listed, pieces[hits]), len(listed) - 1)
+                row = np.searchsorted(ends, places[hits], "right") - 1
+                right = (listed[which] == pieces[hits]) & (places[hits] + width <= ends[row + 1])
+                pairs.append(row[right] * len(listed) + which[right])
+            row, which = np.divmod(np.unique(np.concatenate(pairs)), max(1, len(listed)))
+            kept = batch.take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(listed[which].astype(np.int64))], [*columns, "_piece"])
 
     schema = lines.select(*columns).schema.add("_piece", "long")
     return (lines.mapInArrow(run, schema).join(sought.drop("_width"), "_piece")

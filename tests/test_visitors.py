@@ -102,6 +102,17 @@ def test_strings_are_found_wherever_they_are(spark):
     assert sorted((r.n, r.string) for r in got) == sorted((n, s) for n, line in enumerate(lines) if line for s in strings if s in line)
 
 
+def test_lines_without_a_listed_piece_leave_the_scan(spark, monkeypatch):
+    monkeypatch.setattr(matching, "SLOT_BITS", 4)  # pieces and other text share slots, as they do in a list of millions
+    monkeypatch.setattr(matching, "SLOTS_EACH", 1)
+    lines = spark.createDataFrame([(f"item {n:05d} of many",) for n in range(500)], "line string")
+    strings = spark.createDataFrame([(f"item {n:05d} of none",) for n in range(490, 600)] + [("item 00007",)], "string string")
+    joined, frame = [], type(lines)
+    monkeypatch.setattr(frame, "join", lambda self, other, *a, join=frame.join: joined.append(self) or join(self, other, *a))
+    assert [r.string for r in matching.matching_strings(lines, strings).collect()] == ["item 00007"]
+    assert joined[-1].count() == 1
+
+
 def test_urls_without_a_common_beginning(spark):
     urls = ["http://q.example/a", "http://q.example/ab", "other.example/x", "a", "http://w.example/"]
     lines = ["to http://q.example/ab and other.example/x", "http://q.example/", "a a a", "http://w.example/http://q.example/a", "", None]
