@@ -26,6 +26,7 @@ from clickweave.operators.clicks import parse_clicks, rejected_lines, typed_clic
 from clickweave.operators.keywords import SEARCH_ENGINES, search_terms
 from clickweave.operators.matching import contained_urls
 from clickweave.operators.reports import app_logins, company_visits, visitors
+from clickweave.session import materialize, temporary_tables
 from clickweave.sources.batches import MANY_BATCHES, BatchTable
 
 LOG_SCHEMA = "file string, offset bigint, line string"
@@ -50,18 +51,16 @@ def run_available(df: DataFrame, table: BatchTable, part: str, checkpoint: str,
                   split: Callable[[DataFrame], dict[str, DataFrame]] | None = None) -> None:
     """Process everything available now, committing each micro-batch to ``table``.
 
-    ``split`` makes several parts of a micro-batch, which is then computed once for all of them.
+    ``split`` makes several parts of a micro-batch, which is then computed and stored once for all of them.
+    Tasks read the stored rows in file splits of bounded size, however large the pieces are that the stream came in.
     """
 
     def sink(batch: DataFrame, epoch: int) -> None:
         if split is None:
             table.commit(int(epoch), {part: batch})
             return
-        rows = batch.persist()
-        try:
-            table.commit(int(epoch), split(rows))
-        finally:
-            rows.unpersist()
+        with temporary_tables(batch.sparkSession):
+            table.commit(int(epoch), split(materialize(batch, "micro-batch")))
 
     q = (df.writeStream.outputMode(mode).foreachBatch(sink)
            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

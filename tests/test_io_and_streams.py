@@ -120,3 +120,18 @@ def test_quarantine_stream_is_exactly_once(spark, tmp_dir):
     assert clicks.count() == 2 and rejects.count() == 2
     batch_clicks, batch_rejects = split_clicks(spark.read.parquet(landing))
     assert clicks.count() + rejects.count() == batch_clicks.count() + batch_rejects.count()
+
+
+def test_split_micro_batches_are_stored_not_cached(spark, tmp_dir):
+    landing, seen = os.path.join(tmp_dir, "landing"), []
+    _land(spark, landing, "f1", [("a line", "x")])
+
+    def split(rows):
+        seen.append((rows.storageLevel.useMemory, rows.inputFiles()))
+        return {"all": rows}
+
+    table = BatchTable(spark, f"{tmp_dir}/table")
+    jobs.run_available(jobs.log_stream(spark, landing), table, "all", f"{tmp_dir}/checkpoint", mode="append", split=split)
+    [(cached, files)] = seen
+    assert not cached and files and not any(os.path.exists(f.removeprefix("file://")) for f in files)  # gone after the commit
+    assert table.read_part("all", jobs.LOG_SCHEMA).count() == 1
