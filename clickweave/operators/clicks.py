@@ -42,14 +42,14 @@ def _dash_null(c: Column) -> Column:
 def with_fields(log: DataFrame, line: str = "line") -> DataFrame:
     """Add the token array ``_t`` and the parsed ``date``, keeping every row."""
     staged = log.select("*", once(tokens(line)).alias("_t"))
-    return staged.withColumn("date", F.when(F.size("_t") == WIDTH, strict_date(F.get(F.col("_t"), WIDTH - 1))))
+    return staged.select("*", once(F.when(F.size("_t") == WIDTH, strict_date(F.get(F.col("_t"), WIDTH - 1)))).alias("date"))
 
 
 def reject_reason(line: Column, t: Column, date: Column) -> Column:
     """Why a line is not a click (NULL for clicks)."""
-    return (F.when(is_blank(line), F.lit("blank"))
-             .when(F.size(t) != WIDTH, F.lit("wrong_width"))
-             .when(date.isNull(), F.lit("bad_date")))
+    return F.when(date.isNull(), F.when(is_blank(line), F.lit("blank"))
+                                  .when(F.size(t) != WIDTH, F.lit("wrong_width"))
+                                  .otherwise(F.lit("bad_date")))
 
 
 def parse_clicks(log: DataFrame) -> DataFrame:

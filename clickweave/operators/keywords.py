@@ -20,7 +20,7 @@ from dataclasses import dataclass, field as dc_field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.functions.fields import field, keep_if, once, tokens
+from clickweave.functions.fields import bind, field, keep_if, nonempty, once, tokens
 from clickweave.functions.urls import (after_first, deep_clean, form_decode, literal_pattern,
                                        param_value, trim_ascii)
 
@@ -106,9 +106,9 @@ SEARCH_ENGINES = (
 
 
 def host_matches(host: Column, site_host: str) -> Column:
-    h = F.lower(host)
+    """Whether a lower-cased ``host`` is ``site_host`` or a subdomain of it."""
     s = site_host.lower()
-    return (h == s) | h.endswith("." + s)
+    return (host == s) | host.endswith("." + s)
 
 
 def mentions_rule_host(rules: Sequence[SiteRule], line: str = "line") -> Column:
@@ -129,9 +129,9 @@ def mentions_rule_host(rules: Sequence[SiteRule], line: str = "line") -> Column:
 def rule_raw(url: Column, rule: SiteRule) -> Column:
     """Undecoded term of one rule from a URL; NULL when there is none."""
     if rule.path_term is not None:
-        return F.nullif(F.regexp_extract(url, rule.path_term, 1), F.lit(""))
+        return nonempty(F.regexp_extract(url, rule.path_term, 1))
     query = F.regexp_extract(url, r"^[^?#]*(\?[^#]*)", 1)
-    return param_value(query, rule.prefixes, rule.anchors, rule.terminator)
+    return bind(query, lambda q: param_value(q, rule.prefixes, rule.anchors, rule.terminator))
 
 
 def rule_decode(raw: Column, rule: SiteRule) -> Column:
@@ -143,7 +143,7 @@ def rule_decode(raw: Column, rule: SiteRule) -> Column:
         term = F.when(raw.isNotNull(), F.coalesce(decoded, raw)) if rule.on_error == "keep" else decoded
     if rule.trim:
         term = trim_ascii(term)
-    return F.nullif(term, F.lit(""))
+    return nonempty(term)
 
 
 def search_terms(clicks: DataFrame, rules: Sequence[SiteRule] = SEARCH_ENGINES,
@@ -154,14 +154,18 @@ def search_terms(clicks: DataFrame, rules: Sequence[SiteRule] = SEARCH_ENGINES,
     clicks without a term (none, empty or malformed) are dropped.  One
     CASE expression covers every rule, so all sites come from one scan.
     """
-    h = F.col(host)
     u = F.col(url)
     cols = clicks.columns
-    engine = None
-    for r in rules:
-        m = host_matches(h, r.host)
-        engine = F.when(m, F.lit(r.name)) if engine is None else engine.when(m, F.lit(r.name))
-    labelled = clicks.where(h.isNotNull()).select("*", keep_if(engine, lambda e: e.isNotNull()).alias(label))
+
+    def site_of(h: Column) -> Column:
+        engine = None
+        for r in rules:
+            m = host_matches(h, r.host)
+            engine = F.when(m, F.lit(r.name)) if engine is None else engine.when(m, F.lit(r.name))
+        return engine
+
+    labelled = clicks.where(F.col(host).isNotNull()).select(
+        "*", keep_if(bind(F.lower(host), site_of), lambda e: e.isNotNull()).alias(label))
 
     def by_rule(make):
         out = None

@@ -31,7 +31,7 @@ DESKTOP_MARKERS = ["Windows", "Macintosh", "X11"]
 
 
 def category_of(host) -> F.Column:
-    expr = None
+    host, expr = F.lower(host), None
     for name, hosts in CATEGORY_HOSTS.items():
         cond = None
         for h in hosts:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickweave.functions.fields import once
 from clickweave.functions.urls import page_key, trim_ascii, url_host, url_path
 
 
@@ -24,7 +25,7 @@ def clean_company_pages(pages: DataFrame) -> DataFrame:
 
 def company_visits(clicks: DataFrame, pages: DataFrame) -> DataFrame:
     """Clicks on listed-company pages, once per distinct (company, site) owning the page."""
-    keyed = clicks.where(F.col("url").isNotNull()).withColumn("page_key", page_key("url"))
+    keyed = clicks.where(F.col("url").isNotNull()).select("*", once(page_key("url")).alias("page_key"))
     return keyed.join(clean_company_pages(pages), "page_key")
 
 
@@ -90,12 +91,9 @@ def app_logins(clicks: DataFrame, endpoints: DataFrame) -> DataFrame:
     eps = (endpoints.select(F.lower(trim_ascii("host")).alias("login_host"), "app", "path_prefix")
                     .groupBy("login_host", "app")
                     .agg(F.array_distinct(F.collect_list("path_prefix")).alias("prefixes")))
-    keyed = (clicks.withColumn("login_host", url_host("url"))
-                   .withColumn("_path", url_path("url"))
-                   .where(F.col("login_host").isNotNull()))
-    joined = keyed.join(eps, "login_host")
-    hit = F.exists("prefixes", lambda p: F.col("_path").startswith(p))
-    return joined.where(hit).drop("prefixes", "_path")
+    keyed = clicks.select("*", once(url_host("url")).alias("login_host")).where(F.col("login_host").isNotNull())
+    hit = F.exists("prefixes", lambda p: url_path("url").startswith(p))
+    return keyed.join(eps, "login_host").where(hit).drop("prefixes")
 
 
 def login_report(logins: DataFrame) -> DataFrame:

@@ -23,15 +23,22 @@ from clickweave.sources.tables import read_split_lines, split_starts
 TOTALS = {"search_engine_report": "freq", "ecommerce_report": "freq", "company_page_report": "freq",
           "company_visitor_report": "users", "app_login_report": "logins", "company_ip_keyword_report": "freq"}
 REJECTED = "rejected"
+#: Columns of clicks that the reports read.
+USED = ["ip", "cookie", "host", "url", "date", "device"]
 
 
 def daily_reports(clicks: DataFrame, pages: DataFrame, ranges: DataFrame, endpoints: DataFrame) -> dict[str, DataFrame]:
     """All six reports of typed clicks, by name."""
     enable_charset_decoding(clicks.sparkSession)
-    searches, visits = search_terms(clicks, SEARCH_ENGINES), company_visits(clicks, pages)
+    # No host belongs to both a search engine and a shop, so one pass finds the terms of all.
+    terms = materialize(search_terms(clicks, SEARCH_ENGINES + SHOPPING_SITES, label="site")
+                        .select("site", "keyword", "device", "date", "ip"), "terms")
+    of = lambda rules: terms.where(F.col("site").isin([rule.name for rule in rules]))
+    searches = of(SEARCH_ENGINES).withColumnRenamed("site", "engine")
+    visits = materialize(company_visits(clicks, pages).select("company", "site", "device", "date", "cookie"), "visits")
     return {
         "search_engine_report": engine_term_report(searches, threshold=2),
-        "ecommerce_report": engine_term_report(search_terms(clicks, SHOPPING_SITES, label="site"), threshold=0, label="site"),
+        "ecommerce_report": engine_term_report(of(SHOPPING_SITES), threshold=0, label="site"),
         "company_page_report": page_report(visits),
         "company_visitor_report": visitor_report(visits),
         "app_login_report": login_report(app_logins(clicks, endpoints)),
@@ -48,8 +55,10 @@ def publish_daily_reports(spark: SparkSession, log_path: str, out: BatchTable, p
     leaves the same reports, and a stopped one leaves the old ones.
     """
     with temporary_tables(spark):
-        lines = materialize(typed_lines(with_fields(read_split_lines(spark, log_path)), "file", "split", "place", "size"), "lines")
-        clicks = lines.where("reason IS NULL").withColumn("offset", F.lit(None).cast("bigint"))
+        typed = typed_lines(with_fields(read_split_lines(spark, log_path)), "file", "split", "place", "size")
+        place = F.when(F.col("reason").isNotNull(), F.col("place")).alias("place")
+        lines = materialize(typed.select("file", "split", place, "size", *USED, "reason", "line"), "lines")
+        clicks = lines.where("reason IS NULL")
         rejected = lines.where("reason IS NOT NULL").join(split_starts(lines), ["file", "split"]).select(
             "file", (F.col("start") + F.col("place")).alias("offset"), "reason", "line")
         out.commit(out.next_batch(), {**daily_reports(clicks, pages, ranges, endpoints), REJECTED: rejected}, replaces=out.committed())

@@ -1,11 +1,14 @@
 """Hand-written cases for filters, matching, sorts, counts parsing, matrices and links."""
 
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
+from clickweave.functions.fields import tokens
 from clickweave.operators.counts import keyword_mention_count, min_frequency
 from clickweave.operators.filters import filter_keyword
-from clickweave.operators.joins import ip_range_members, merge_ranges, valid_ip_ranges
+from clickweave.operators.joins import ip_range_members, merge_ranges, range_blocks, valid_ip_ranges
 from clickweave.operators.links import build_stock_url_list, extract_links
 from clickweave.operators.matching import contained_urls, url_hit_counts
 from clickweave.operators.matrix import full_grid, multiply, multiply_wide, power
@@ -123,6 +126,24 @@ def test_links_resolution(spark):
         ("sz000001", "http://quote.example.com/sz000001.html"), ("sz000002", "http://quote.example.com/sz000002.html")]
 
 
+def test_address_meets_few_ranges_of_a_crowded_network(spark):
+    ranges = [(f"c{i}", (10 << 24) + 16 * i, (10 << 24) + 16 * i + 9) for i in range(4096)]
+    wide = [("wide", (10 << 24) - 300, (10 << 24) + 3 * 65536 + 5), ("full", (10 << 24) + 65536, (10 << 24) + 2 * 65536 - 1), ("all", 0, (1 << 32) - 1)]
+    table = spark.createDataFrame(ranges + wide, "company string, lo bigint, hi bigint")
+    assert range_blocks(table).groupBy("_bucket").count().agg({"count": "max"}).first()[0] <= 18
+    addresses = [0, (1 << 32) - 1, *[(10 << 24) + d for d in (-301, -300, -1, 0, 9, 10, 16, 65535, 65536, 131071, 131072, 3 * 65536 + 5, 3 * 65536 + 6)]]
+    clicks = spark.createDataFrame([(".".join(str(a >> s & 255) for s in (24, 16, 8, 0)), a) for a in addresses], "ip string, a bigint")
+    got = sorted((r.a, r.company) for r in ip_range_members(clicks, table).collect())
+    assert got == sorted((a, c) for a in addresses for c, lo, hi in ranges + wide if lo <= a <= hi)
+
+
+def test_fields_of_lines_with_odd_separators(spark):
+    lines = ["a b", "a  b", " a b", "a b ", "", " ", "a\tb", "a b\r", "a\nb", "a\fb c", "a\u00a0b c", "a", "a\x0bb c"]
+    rows = spark.createDataFrame([(line,) for line in [*lines, None]], "line string")
+    got = {r.line: r.t for r in rows.select("line", tokens("line").alias("t")).collect()}
+    assert got == {None: None, **{line: re.findall(r"[^ \t\n\r\f]+", line) for line in lines}}
+
+
 def test_ip_ranges_merge_and_membership(spark):
     # Made-up companies and address ranges, including reversed and invalid ends.
     ranges = spark.createDataFrame([("c1", "10.0.0.0", "10.0.0.255"), ("c1", "10.0.0.128", "10.0.1.10"),
