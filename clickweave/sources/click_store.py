@@ -9,7 +9,7 @@ copies, and readers leave these out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.operators.clicks import CLICK_COLUMNS, typed_clicks, with_fields
@@ -22,11 +22,21 @@ CLICKS = ("file string, offset bigint, account string, ip string, agent string,
 COPIES = "file string, offset bigint"
 
 
-def _repeated(retries: DataFrame, lines: DataFrame) -> DataFrame:
-    """Places of clicks in retry files whose first file has the same line among ``lines``."""
-    first = F.expr(f"left(file, length(file) - {len(RETRY)})")
-    return (retries.where(F.col("file").endswith(RETRY)).select("file", "offset", first.alias("_first"), "digest")
-            .join(lines.select(F.col("file").alias("_first"), "digest"), ["_first", "digest"], "left_semi")
+def _first_file() -> Column:
+    """Name of the file that a retry repeats."""
+    return F.expr(f"left(file, length(file) - {len(RETRY)})")
+
+
+def _first_files(files: DataFrame) -> DataFrame:
+    """Names of the files that the retries among ``files`` repeat."""
+    return files.where(F.col("file").endswith(RETRY)).select(_first_file().alias("file"))
+
+
+def _repeated(clicks: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Places of clicks in retry files whose first file is one of ``firsts`` and has the same line."""
+    lines = clicks.join(firsts, "file", "left_semi").select(F.col("file").alias("_first"), "digest")
+    return (clicks.where(F.col("file").endswith(RETRY)).select("file", "offset", _first_file().alias("_first"), "digest")
+            .join(lines, ["_first", "digest"], "left_semi")
             .select("file", "offset"))
 
 
@@ -44,19 +54,19 @@ class ClickStore:
         names lie near the new ones are compared with them.
         """
         ids, batch = self.table.committed(), self.table.next_batch()
-        known = self.table.read_part("files", FILES, ids).select(F.col("file").alias("_file"))
+        known = self.table.read_part("files", FILES, ids).drop("_batch")
         files = self.table.write_part(batch, "files", log.select("file").distinct().join(
-            known, F.col("file").eqNullSafe(F.col("_file")), "left_anti"))
+            known.select(F.col("file").alias("_file")), F.col("file").eqNullSafe(F.col("_file")), "left_anti"))
         low, high, new = files.agg(F.min("file"), F.max("file"), F.count(F.lit(1))).first()
         if not new:
             return False
         rows = log.join(files.select(F.col("file").alias("_file")), F.col("file").eqNullSafe(F.col("_file")), "left_semi")
-        clicks = self.table.write_part(batch, "clicks", typed_clicks(
-            with_fields(rows), F.unhex(F.sha2("line", 256)).alias("digest")))
+        self.table.write_part(batch, "clicks", typed_clicks(with_fields(rows), F.unhex(F.sha2("line", 256)).alias("digest")))
         near = F.col("file").between((low or "").removesuffix(RETRY), (high or "") + RETRY)
-        stored = self.table.read_part("clicks", CLICKS, ids).where(near).drop("_batch")
-        copies = _repeated(clicks, stored.union(clicks)).union(_repeated(stored, clicks))
-        self.table.commit(batch, {"copies": copies})
+        clicks = self.table.read_part("clicks", CLICKS, [*ids, batch]).where(near)
+        # Copies are new only where the retry or its first file is new; earlier runs have compared all other pairs.
+        firsts = _first_files(files).union(_first_files(known.where(near)).join(files, "file", "left_semi"))
+        self.table.commit(batch, {"copies": _repeated(clicks, firsts)})
         return True
 
     def read(self) -> DataFrame:

@@ -58,6 +58,23 @@ def test_stopped_run_leaves_the_store_as_it_was(spark, tmp_dir):
     assert store.add(log_of(spark, ["a.log"])) and store.read().where(F.col("file").endswith(".retry")).count() == 1
 
 
+def test_lines_without_a_file_name_are_kept_and_added_once(spark, tmp_dir):
+    store = ClickStore(spark, tmp_dir + "/store")
+    unnamed = spark.createDataFrame([(None, 0, click(6)), (None, 0, click(6)), (None, 1, "")], "file string, offset bigint, line string")
+    assert store.add(unnamed) and not store.add(unnamed) and store.add(log_of(spark, ["a.log.retry"]).union(log_of(spark, ["a.log"])))
+    assert sorted(int(r.account[2:]) for r in store.read().collect()) == [1, 2, 2, 3, 6, 6]
+
+
+def test_search_for_copies_reads_clicks_once_a_side(spark, tmp_dir):
+    store, searched = ClickStore(spark, tmp_dir + "/store"), []
+    store.add(log_of(spark, ["a.log.retry", "c.log"]))
+    commit = store.table.commit
+    store.table.commit = lambda batch, parts, **more: (searched.append(parts["copies"]), commit(batch, parts, **more))
+    store.add(log_of(spark, ["a.log"]))
+    plan = searched[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "digest" in line for line in plan.splitlines()) == 2
+
+
 def test_byte_offsets_of_split_files(spark, tmp_dir):
     rng = random.Random(1)
     want = []
