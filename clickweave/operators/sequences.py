next_sites: send each click through the bucket shuffle once

Symptom: Finding the next site shuffled about seven rows for each click.
Evidence: On 172,516 log lines, 1,035,995 rows of 43 MB went into one exchange, since the first click of every five-minute bucket was copied to six earlier buckets. In all 50 MB of shuffle data were written and 511,292 rows read.
Fix: Clicks are ordered in their buckets without copies, and only with the columns in use. The last click of a bucket then finds the first one of the visitor's next bucket in a second step, which takes one row for each bucket and is split by day or so, so a very active visitor does not fill one task.
Effect: at 1 GB of input CPU 1012 -> 692 s, shuffle 5.35 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.23 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 269 -> 373 MB; at 6 GB of input CPU 4433 -> 2568 s, shuffle 31.27 -> 7.92 GB, spill 2.92 -> 0.00 GB, read 9.09 -> 7.37 GB, longest task 43 -> 24 s, peak JVM execution memory of a task 1040 -> 344 MB; with hot keys, at 1 GB of input CPU 995 -> 652 s, shuffle 5.35 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.23 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 269 -> 373 MB.

@@ -2,9 +2,8 @@
 
 Ordering all rows of a key in one task would put a hot key (one cookie can
 make a tenth of all clicks) there with all its clicks.  Time is therefore cut
-into buckets, and each ``(key, bucket)`` is ordered by itself.  The latest (or
-first) row of a bucket is handed on to as many neighbouring buckets as the limit
-reaches; that is one row for each bucket, however many clicks it holds.
+into buckets, and each ``(key, bucket)`` is ordered by itself.  Only one row of a
+bucket, however many clicks it holds, is then compared with other buckets.
 """
 
 from __future__ import annotations
@@ -15,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MICROS = 1_000_000
+#: So many times the limit is a period in which the buckets of a key are ordered together.
+PERIOD = 50
 
 
 def _bucket(ts: Column, bucket_seconds: int) -> Column:
@@ -55,15 +56,24 @@ def next_after(rows: DataFrame, key: str, ts: str, ties: Sequence[str], value: s
     Rows are ordered by ``ts``, then by ``ties``.  Only the very next row
     counts, and only if it comes ``within_seconds`` at most.  Rows whose key or
     time is NULL are left out.
+
+    The last row of a bucket is followed by the first one of the key's next
+    bucket.  To find it, one row for each bucket is ordered by key and period.
+    A bucket that the period before can reach is listed there too.
     """
-    step = F.struct(F.unix_micros(F.col(ts)).alias("at"), *ties, F.col(value).alias("value"))
-    own = rows.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(
-        F.col(key).alias("_key"), _bucket(F.col(ts), bucket_seconds).alias("_bucket"), step.alias("_step"), F.struct(*rows.columns).alias("_row"))
     reach = -(-within_seconds // bucket_seconds)
-    handed_back = own.groupBy("_key", "_bucket").agg(F.min("_step").alias("_step")).select(
-        "_key", F.explode(F.sequence(F.col("_bucket") - reach, F.col("_bucket") - 1)).alias("_bucket"), "_step")
-    order = Window.partitionBy("_key", "_bucket").orderBy("_step")
-    return (own.unionByName(handed_back, allowMissingColumns=True)
-            .withColumn("_next", F.lead("_step").over(order)).where(F.col("_row").isNotNull())
-            .where(F.col("_next.at") - F.col("_step.at") <= within_seconds * MICROS)
-            .select("_row.*", F.col("_next.value").alias(name)))
+    period = lambda bucket: F.floor(bucket / F.lit(PERIOD * reach))
+    timed = rows.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(
+        "*", F.unix_micros(F.col(ts)).alias("_at"), _bucket(F.col(ts), bucket_seconds).alias("_bucket"))
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy("_at", *ties, value)
+    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ordered = timed.select("*", F.lead("_at").over(in_bucket).alias("_next_at"), F.lead(value).over(in_bucket).alias("_next"),
+                           F.first("_at").over(so_far).alias("_first_at"), F.first(value).over(so_far).alias("_first"))
+    listed = F.array_distinct(F.array(period(F.col("_bucket")), period(F.col("_bucket") - reach)))
+    by_bucket = Window.partitionBy(key, "_period").orderBy("_bucket")
+    last = (ordered.where(F.col("_next_at").isNull()).select("*", F.explode(listed).alias("_period"))
+            .withColumns({"_next_at": F.lead("_first_at").over(by_bucket), "_next": F.lead("_first").over(by_bucket)})
+            .where(F.col("_period") == period(F.col("_bucket"))).drop("_period"))
+    return (ordered.where(F.col("_next_at").isNotNull()).unionByName(last)
+            .where(F.col("_next_at") - F.col("_at") <= within_seconds * MICROS)
+            .select(*rows.columns, F.col("_next").alias(name)))

@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from clickweave.operators import baskets, matching
+from clickweave.operators import baskets, matching, sequences
 from clickweave.operators.baskets import related_items
 from clickweave.operators.counts import keyword_mention_count, traffic_by_period, traffic_cells
 from clickweave.operators.joins import ip_range_members, valid_ip_ranges
@@ -43,8 +43,10 @@ def test_last_search_before_matches_brute_force(spark, bucket):
     assert {r.offset: r.term for r in got.collect()} == want
 
 
+@pytest.mark.parametrize("period", [1, 50])
 @pytest.mark.parametrize("bucket", [60, 1800])
-def test_next_step_matches_brute_force(spark, bucket):
+def test_next_step_matches_brute_force(spark, monkeypatch, bucket, period):
+    monkeypatch.setattr(sequences, "PERIOD", period)
     rows = events(random.Random(7), 90)
     frame = spark.createDataFrame(rows, "cookie string, ts timestamp, file string, offset bigint")
     got = next_after(frame, "cookie", "ts", ["file", "offset"], "offset", "following", 900, bucket)
@@ -55,6 +57,24 @@ def test_next_step_matches_brute_force(spark, bucket):
     assert {r.offset: r.following for r in got.collect()} == want
 
 
+def test_next_step_crosses_empty_buckets_and_keeps_repeated_rows(spark):
+    at = lambda seconds: DAY + datetime.timedelta(seconds=seconds)
+    rows = [("a", at(10), "f", 1, "x"), ("a", at(1810), "f", 2, "y"), ("a", at(3611), "f", 3, "z"), ("a", at(3611), "f", 3, "z"),
+            ("a", at(3700), "f", 4, None), (None, at(20), "f", 5, "x"), (None, at(30), "f", 6, "y"), ("b", None, "f", 7, "x"), ("b", at(5), "f", 8, "y")]
+    frame = spark.createDataFrame(rows, "cookie string, ts timestamp, file string, offset bigint, host string")
+    got = next_after(frame, "cookie", "ts", ["file", "offset"], "host", "next_host")
+    assert sorted((r.offset, r.next_host) for r in got.collect() if r.next_host) == [(1, "y"), (3, "z")]
+    assert [r.offset for r in got.where("next_host IS NULL").collect()] == [3] and got.columns == [*frame.columns, "next_host"]
+
+
+def test_next_step_orders_rows_in_one_shuffle(spark):
+    frame = spark.createDataFrame(events(random.Random(5), 50), "cookie string, ts timestamp, file string, offset bigint")
+    steps = next_after(frame, "cookie", "ts", ["file", "offset"], "offset", "following")
+    steps.collect()
+    plan = steps._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in plan and "sequence(" not in plan
+
+
 def test_related_items_match_brute_force_in_portions(spark, monkeypatch):
     monkeypatch.setattr(baskets, "PORTION", 3)
     rng = random.Random(3)
