@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.fields import once
-from clickweave.functions.urls import page_key, trim_ascii, url_host, url_path
+from clickweave.functions.urls import page_host, page_key, trim_ascii, url_host, url_path
 
 
 def clean_company_pages(pages: DataFrame) -> DataFrame:
@@ -23,6 +23,12 @@ def clean_company_pages(pages: DataFrame) -> DataFrame:
                  .distinct())
 
 
+def on_listed_hosts(clicks: DataFrame, pages: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """Clicks on a host of company pages or app endpoints; no others are company visits or app logins."""
+    hosts = pages.select(page_host(trim_ascii("url")).alias("_host")).union(endpoints.select(F.lower(trim_ascii("host"))))
+    return clicks.select("*", once(page_host("url")).alias("_host")).join(hosts, "_host", "left_semi").select(clicks.columns)
+
+
 def company_visits(clicks: DataFrame, pages: DataFrame) -> DataFrame:
     """Clicks on listed-company pages, once per distinct (company, site) owning the page."""
     keyed = clicks.where(F.col("url").isNotNull()).select("*", once(page_key("url")).alias("page_key"))

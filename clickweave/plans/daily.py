@@ -12,7 +12,7 @@ from clickweave.functions.urls import enable_charset_decoding
 from clickweave.operators.clicks import typed_lines, with_fields
 from clickweave.operators.joins import ip_range_members, valid_ip_ranges
 from clickweave.operators.keywords import SEARCH_ENGINES, search_terms
-from clickweave.operators.reports import app_logins, company_visits, login_report, page_report, visitor_report
+from clickweave.operators.reports import app_logins, company_visits, login_report, on_listed_hosts, page_report, visitor_report
 from clickweave.plans.companies import keyword_report
 from clickweave.plans.search import SHOPPING_SITES, engine_term_report
 from clickweave.session import materialize, temporary_tables
@@ -35,13 +35,15 @@ def daily_reports(clicks: DataFrame, pages: DataFrame, ranges: DataFrame, endpoi
                         .select("site", "keyword", "device", "date", "ip"), "terms")
     of = lambda rules: terms.where(F.col("site").isin([rule.name for rule in rules]))
     searches = of(SEARCH_ENGINES).withColumnRenamed("site", "engine")
-    visits = materialize(company_visits(clicks, pages).select("company", "site", "device", "date", "cookie"), "visits")
+    # Most clicks are neither visits nor logins, so one pass drops them for both.
+    listed = materialize(on_listed_hosts(clicks.select("cookie", "url", "date", "device"), pages, endpoints), "listed")
+    visits = materialize(company_visits(listed, pages).select("company", "site", "device", "date", "cookie"), "visits")
     return {
         "search_engine_report": engine_term_report(searches, threshold=2),
         "ecommerce_report": engine_term_report(of(SHOPPING_SITES), threshold=0, label="site"),
         "company_page_report": page_report(visits),
         "company_visitor_report": visitor_report(visits),
-        "app_login_report": login_report(app_logins(clicks, endpoints)),
+        "app_login_report": login_report(app_logins(listed, endpoints)),
         "company_ip_keyword_report": keyword_report(ip_range_members(searches, valid_ip_ranges(ranges))),
     }
 

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from clickweave.operators.reports import app_logins, company_visits, on_listed_hosts
 from clickweave.plans import daily
 from clickweave.sources.batches import BatchTable
 from clickweave.sources.click_store import ClickStore
@@ -120,6 +121,23 @@ def test_daily_run_publishes_everything_together(spark, tmp_dir):
     assert {(r.offset, r.reason) for r in daily.published(out, "rejected").collect()} == {(starts[4], "bad_date"), (starts[5], "blank")}
 
 
+def test_visits_and_logins_share_one_pass_over_the_clicks(spark, tmp_dir):
+    urls = ["http://Bank.example/a?x=1", "bank.example/a", "https://me:pw@bank.example:80/a", "http://me:pw@bank.example:80/a#t", "http://other.example/a",
+            "HTTP://Login.example:8080/in/x", "http://u@login.example/in", "login.example/in", "http://login.example/out", "/in", "", None]
+    columns = "ip string, cookie string, host string, url string, date date, device string"
+    clicks = spark.createDataFrame([("1.1.1.1", f"c{i}", None, url, None, "pc") for i, url in enumerate(urls * 2)], columns)
+    clicks.write.parquet(f"{tmp_dir}/clicks")
+    clicks = spark.read.parquet(f"{tmp_dir}/clicks")
+    pages = spark.createDataFrame([("Bank", "a", " bank.example/a "), ("Bank", "b", "http://ME:pw@bank.example:80/a"), ("Bank", "b", "")], "company string, site string, url string")
+    endpoints = spark.createDataFrame([("chat", " LOGIN.example", "/in"), ("chat", None, "/in")], "app string, host string, path_prefix string")
+    ranges = spark.createDataFrame([], "range_id bigint, company string, first_ip string, last_ip string")
+    listed = on_listed_hosts(clicks, pages, endpoints)
+    assert bag(company_visits(listed, pages).collect()) == bag(company_visits(clicks, pages).collect()) and company_visits(listed, pages).count() == 8
+    assert bag(app_logins(listed, endpoints).collect()) == bag(app_logins(clicks, endpoints).collect()) and app_logins(listed, endpoints).count() == 4
+    reports = daily.daily_reports(clicks, pages, ranges, endpoints)
+    assert not any(f"{tmp_dir}/clicks" in file for name in ("company_page_report", "app_login_report") for file in reports[name].inputFiles())
+
+
 def test_matrix_files_are_read_by_name(spark, tmp_dir):
     for name, text in (("matrixA.txt", "1 2 3\n0 1 1\nx\n"), ("matrixB.txt", "2\t1\t-0.5\n"), ("notes.txt", "1 1 1\n")):
         with open(f"{tmp_dir}/{name}", "w") as f:
